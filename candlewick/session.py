@@ -7,6 +7,7 @@ runtime SQL settings, so they can be applied to a session someone else built.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written intermediate tables.
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  There is deliberately no fallback to a
-    machine-local temporary folder: on a cluster every executor and a restarted
-    driver must see the same files.
+    ``SparkContext.setCheckpointDir``).  Only a single-JVM ``local`` session
+    without one gets a fresh temporary folder (every task runs on this one
+    machine); any other session must name a folder that every node and a
+    restarted driver can reach.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or call "

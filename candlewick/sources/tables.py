@@ -49,11 +49,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table (new files are picked up as they land)."""
-    reader = spark.readStream.schema(SCHEMAS[name]) if name in SCHEMAS else spark.readStream
+    """Streaming read of a landed table: the files named ``<name>.parquet`` in
+    ``base_dir`` (new files matching the name are picked up as they land)."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(base_dir)
 
 
 def topic_records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
