@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import values as V
 from candlewick.operators import stored as ST
-from candlewick.plans.charts import _trades
+from candlewick.plans.charts import TRADES_CTE, _trades
 from candlewick.session import prepare
 from candlewick.sources import tables
 
@@ -219,3 +219,66 @@ def sampled_trades(spark: SparkSession, base_dir: str, fraction: float = 0.01, s
     prepare(spark)
     return tables.read_table(spark, base_dir, "agg_trades").select(*ST.TRADE_COLUMNS).sample(
         withReplacement=False, fraction=fraction, seed=seed)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+DAILY_MINUTE_RETURN_VOLATILITY_SQL = f"""
+WITH {TRADES_CTE},
+m AS (SELECT sym, date_trunc('minute', ts) AS minute,
+             first(price ORDER BY ts DESC, agg_id DESC NULLS LAST, price DESC) AS close
+      FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price > 0 GROUP BY ALL),
+r AS (SELECT sym, minute::DATE AS day,
+             ln(close / lag(close) OVER (PARTITION BY sym, minute::DATE ORDER BY minute)) AS r
+      FROM m)
+SELECT sym AS Symbol, day, count(r) AS n_returns,
+       CASE WHEN count(r) >= 2 THEN stddev_samp(r) END AS volatility
+FROM r GROUP BY ALL
+"""
+
+HOURLY_RETURN_CORRELATION_SQL = f"""
+WITH {TRADES_CTE},
+h AS (SELECT sym, date_trunc('hour', ts) AS hour,
+             first(price ORDER BY ts DESC, agg_id DESC NULLS LAST, price DESC) AS close
+      FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price > 0 GROUP BY ALL),
+r AS (SELECT sym, hour, ln(close / lag(close) OVER w) AS r, lag(hour) OVER w AS ph
+      FROM h WINDOW w AS (PARTITION BY sym ORDER BY hour)),
+rr AS (SELECT sym, hour, r FROM r WHERE ph = hour - INTERVAL 1 HOUR)
+SELECT a.sym AS a, b.sym AS b, count(*) AS n,
+       CASE WHEN var_pop(a.r) > 0 AND var_pop(b.r) > 0 THEN corr(a.r, b.r) END AS corr
+FROM rr a JOIN rr b ON a.hour = b.hour AND a.sym < b.sym
+GROUP BY ALL HAVING count(*) >= 24
+"""
+
+MINUTE_MEDIAN_OUTLIERS_SQL = f"""
+WITH {TRADES_CTE},
+b AS (SELECT sym, agg_id, ts, price, median(price) OVER (PARTITION BY sym, date_trunc('minute', ts)) AS med
+      FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL)
+SELECT sym AS Symbol, agg_id AS Aggregate_trade_ID, ts AS Trade_time, price AS Price, med AS median,
+       (price - med) / med AS deviation
+FROM b WHERE abs(price - med) > 0.05 * med
+"""
+
+TRADE_BURSTS_SQL = f"""
+WITH {TRADES_CTE},
+b AS (SELECT sym, ts, qty FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 10 SECONDS
+                     THEN 1 ELSE 0 END AS st
+      FROM b WINDOW w AS (PARTITION BY sym ORDER BY ts)),
+i AS (SELECT *, sum(st) OVER (PARTITION BY sym ORDER BY ts, st DESC ROWS UNBOUNDED PRECEDING) AS bid FROM g)
+SELECT sym AS Symbol, min(ts) AS start, max(ts) AS "end", count(*) AS trades, sum(qty) AS volume
+FROM i GROUP BY sym, bid HAVING count(*) >= 20
+"""
+
+TRADE_ID_GAPS_SQL = """
+WITH rg AS (
+  SELECT DISTINCT upper(trim(Symbol)) AS sym, First_trade_ID AS f, Last_trade_ID AS l
+  FROM agg_trades
+  WHERE Symbol IS NOT NULL AND First_trade_ID IS NOT NULL AND Last_trade_ID IS NOT NULL
+    AND First_trade_ID <= Last_trade_ID),
+p AS (SELECT sym, f, max(l) OVER (PARTITION BY sym ORDER BY f, l
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM rg)
+SELECT sym AS Symbol, prev + 1 AS gap_first, f - 1 AS gap_last, f - prev - 1 AS missing
+FROM p WHERE prev IS NOT NULL AND f > prev + 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import specs as S
 from candlewick.operators import stored as ST
-from candlewick.plans.charts import _klines, _trades
+from candlewick.plans.charts import KLINES_CTE, TRADES_CTE, _klines, _trades, closed_candles_cte
 
 
 def bucket(ts: Column, seconds: int) -> Column:
@@ -110,3 +110,69 @@ def ticker_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("trades").cast("bigint").alias("trades"), change.alias("change"),
         (F.try_divide(change, F.col("open")) * F.lit(100.0)).alias("change_percent"),
         F.when(F.col("volume") != 0, F.col("quote_volume") / F.col("volume")).alias("vwap"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+MINUTE_CANDLES_FROM_TRADES_SQL = f"""
+WITH {TRADES_CTE}
+SELECT sym AS Symbol, date_trunc('minute', ts) AS start,
+       first(price ORDER BY ts, agg_id ASC NULLS LAST, price) AS open,
+       max(price) AS high, min(price) AS low,
+       first(price ORDER BY ts DESC, agg_id DESC NULLS LAST, price DESC) AS close,
+       coalesce(sum(qty), 0) AS volume, coalesce(sum(price * qty), 0) AS quote_volume,
+       count(*) AS trades, min(first_id) AS first_trade_id, max(last_id) AS last_trade_id
+FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+GROUP BY ALL
+"""
+
+FIVE_MINUTE_ROLLUP_SQL = f"""
+WITH {KLINES_CTE}, {closed_candles_cte('1m')}
+SELECT sym AS Symbol, time_bucket(INTERVAL 5 MINUTES, start) AS start,
+       first(o ORDER BY start) AS open, max(h) AS high, min(l) AS low,
+       first(c ORDER BY start DESC) AS close, sum(coalesce(v, 0)) AS volume, sum(n) AS trades,
+       count(*) AS parts, count(*) = 5 AS complete
+FROM cc WHERE o IS NOT NULL AND c IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL
+GROUP BY sym, time_bucket(INTERVAL 5 MINUTES, start)
+"""
+
+CANDLE_GAPS_SQL = f"""
+WITH {KLINES_CTE},
+s AS (SELECT DISTINCT sym, "interval", start FROM k
+      WHERE sym IS NOT NULL AND start IS NOT NULL AND "interval" IN ('1m','5m','15m','1h','4h','1d')),
+p AS (SELECT sym, "interval", start, lead(start) OVER (PARTITION BY sym, "interval" ORDER BY start) AS nxt,
+             CASE "interval" WHEN '1m' THEN 1 WHEN '5m' THEN 5 WHEN '15m' THEN 15 WHEN '1h' THEN 60
+                             WHEN '4h' THEN 240 ELSE 1440 END AS mins
+      FROM s)
+SELECT sym AS Symbol, "interval" AS Time_interval, start + to_minutes(mins) AS gap_start,
+       nxt - to_minutes(mins) AS gap_end,
+       (floor((epoch(nxt) - epoch(start)) / 60 / mins) - 1)::BIGINT AS missing
+FROM p WHERE nxt IS NOT NULL AND (epoch(nxt) - epoch(start)) / 60 > mins
+"""
+
+CANDLE_TRADE_RECONCILE_SQL = f"""
+WITH {KLINES_CTE}, {closed_candles_cte('1m')}, {TRADES_CTE},
+tr AS (SELECT sym, date_trunc('minute', ts) AS start, count(*) AS trade_rows, sum(qty) AS trade_volume
+       FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND qty IS NOT NULL GROUP BY ALL)
+SELECT coalesce(cc.sym, tr.sym) AS Symbol, coalesce(cc.start, tr.start) AS start,
+       cc.n AS candle_trades, tr.trade_rows, cc.v AS candle_volume, tr.trade_volume
+FROM cc FULL OUTER JOIN tr ON cc.sym = tr.sym AND cc.start = tr.start
+"""
+
+ROLLING_TICKER_FROM_TRADES_SQL = f"""
+WITH {TRADES_CTE},
+b AS (SELECT * FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL),
+hs AS (SELECT DISTINCT sym, date_trunc('hour', ts) + to_hours(r.k) AS H FROM b, range(1, 25) r(k)),
+w AS (
+  SELECT hs.sym, hs.H,
+         first(b.price ORDER BY b.ts, b.agg_id ASC NULLS LAST, b.price) AS open,
+         first(b.price ORDER BY b.ts DESC, b.agg_id DESC NULLS LAST, b.price DESC) AS close,
+         max(b.price) AS high, min(b.price) AS low, sum(b.qty) AS volume,
+         sum(b.price * b.qty) AS quote_volume, count(*) AS trades
+  FROM hs JOIN b ON b.sym = hs.sym AND b.ts >= hs.H - INTERVAL 24 HOURS AND b.ts < hs.H
+  GROUP BY hs.sym, hs.H)
+SELECT sym AS Symbol, H, open, close, high, low, volume, quote_volume, trades,
+       close - open AS change, (close - open) / open * 100 AS change_percent,
+       CASE WHEN volume <> 0 THEN quote_volume / volume END AS vwap
+FROM w
+"""

@@ -176,3 +176,161 @@ def top_movers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     w = Window.orderBy(F.desc("Price_change_percent"), F.asc("Symbol"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "Symbol",
                       "Price_change_percent", "Last_price")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+#: Stored time text to a timestamp (NULL unless it parses).
+TIME_FMT = "%Y-%m-%d %H:%M:%S.%g"
+
+#: Stored trades, identical rows once, in comparable form.
+TRADES_CTE = f"""t AS (
+  SELECT upper(trim(Symbol)) AS sym,
+         try_strptime(Trade_time, '{TIME_FMT}') AS ts,
+         Price::DOUBLE AS price, Quantity::DOUBLE AS qty,
+         Aggregate_trade_ID AS agg_id, First_trade_ID AS first_id, Last_trade_ID AS last_id
+  FROM (SELECT DISTINCT * FROM agg_trades)
+)"""
+
+#: Stored candle updates in comparable form.
+KLINES_CTE = f"""k AS (
+  SELECT upper(trim(Symbol)) AS sym, Time_interval AS "interval",
+         try_strptime(Kline_start_time, '{TIME_FMT}') AS start,
+         try_strptime(Kline_close_time, '{TIME_FMT}') AS close_time,
+         try_strptime(Event_time, '{TIME_FMT}') AS ets,
+         Is_this_kline_closed AS closed,
+         Open_price::DOUBLE AS o, Close_price::DOUBLE AS c, High_price::DOUBLE AS h,
+         Low_price::DOUBLE AS l, Base_asset_volume::DOUBLE AS v, Number_of_trades::DOUBLE AS n,
+         Taker_buy_base_asset_volume::DOUBLE AS tb
+  FROM klines
+)"""
+
+
+def closed_candles_cte(interval: str, name: str = "cc") -> str:
+    """The chosen closed update of every candle of one interval."""
+    return f"""{name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sym, "interval", start
+      ORDER BY ets DESC NULLS LAST, n DESC NULLS LAST, c DESC NULLS LAST,
+               h DESC NULLS LAST, v DESC NULLS LAST) AS rn
+    FROM k WHERE "interval" = '{interval}' AND sym IS NOT NULL AND start IS NOT NULL AND closed)
+  WHERE rn = 1
+)"""
+
+
+TICKERS_CTE = f"""tk AS (
+  SELECT upper(trim(Symbol)) AS sym,
+         try_strptime(Event_time, '{TIME_FMT}') AS ets,
+         try_strptime(Statistics_open_time, '{TIME_FMT}') AS open_time,
+         try_strptime(Statistics_close_time, '{TIME_FMT}') AS close_time,
+         Last_price::DOUBLE AS lp, Open_price::DOUBLE AS op, High_price::DOUBLE AS hp,
+         Low_price::DOUBLE AS lo, Weighted_average_price::DOUBLE AS wa,
+         Price_change_percent::DOUBLE AS pct, Total_traded_quote_asset_volume::DOUBLE AS qv,
+         First_trade_ID AS first_id, Last_trade_ID AS last_id
+  FROM ticker_stats
+)"""
+
+PRICE_SERIES_SQL = f"""
+SELECT try_strptime(Trade_time, '{TIME_FMT}') AS time, Price::DOUBLE AS price
+FROM agg_trades
+WHERE upper(trim(Symbol)) = 'ORBUSDT' AND Price IS NOT NULL
+  AND try_strptime(Trade_time, '{TIME_FMT}') >= TIMESTAMP '2026-02-05 00:00:00'
+  AND try_strptime(Trade_time, '{TIME_FMT}') < TIMESTAMP '2026-02-06 00:00:00'
+ORDER BY time
+"""
+
+HOURLY_OHLC_SQL = f"""
+WITH {TRADES_CTE}
+SELECT sym AS Symbol, date_trunc('hour', ts) AS hour,
+       first(price ORDER BY ts, agg_id ASC NULLS LAST, price) AS open,
+       max(price) AS high, min(price) AS low,
+       first(price ORDER BY ts DESC, agg_id DESC NULLS LAST, price DESC) AS close,
+       coalesce(sum(qty), 0) AS volume, count(*) AS trades
+FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_VWAP_SQL = f"""
+WITH {TRADES_CTE}
+SELECT sym AS Symbol, date_trunc('hour', ts) AS hour, sum(price * qty) / sum(qty) AS vwap,
+       sum(qty) AS volume, count(*) AS trades
+FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL AND qty > 0
+GROUP BY ALL
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH {TRADES_CTE}
+SELECT sym AS Symbol, ts::DATE AS day, count(*) AS trades, sum(qty) AS volume,
+       sum(price * qty) AS quote_volume, max(price) AS high, min(price) AS low
+FROM t WHERE sym IS NOT NULL AND ts IS NOT NULL
+GROUP BY ALL
+"""
+
+SYMBOL_ACTIVITY_SQL = f"""
+WITH {TRADES_CTE}
+SELECT sym AS Symbol, count(*) AS trades, min(ts) AS first_time, max(ts) AS last_time,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM t WHERE sym IS NOT NULL
+GROUP BY sym
+"""
+
+CLOSED_MINUTE_CANDLES_SQL = f"""
+WITH {KLINES_CTE}, {closed_candles_cte('1m')}
+SELECT sym AS Symbol, start, o AS open, h AS high, l AS low, c AS close, v AS volume,
+       n::BIGINT AS trades
+FROM cc
+"""
+
+HOURLY_CLOSE_MOVING_AVERAGE_SQL = f"""
+WITH {KLINES_CTE}, {closed_candles_cte('1h')}
+SELECT sym AS Symbol, start, c AS close, avg(c) OVER w AS ma_24, count(*) OVER w AS n
+FROM cc WHERE c IS NOT NULL
+WINDOW w AS (PARTITION BY sym ORDER BY start RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW)
+"""
+
+LATEST_CANDLE_STATE_SQL = f"""
+WITH {KLINES_CTE}
+SELECT sym AS Symbol, "interval" AS Time_interval, start, ets AS Event_time, closed,
+       c AS close, h AS high, l AS low, v AS volume, n AS Number_of_trades, updates
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY sym, "interval", start) AS updates,
+         row_number() OVER (PARTITION BY sym, "interval", start
+           ORDER BY ets DESC NULLS LAST,
+                    CASE WHEN closed THEN 2 WHEN NOT closed THEN 1 ELSE 0 END DESC,
+                    n DESC NULLS LAST, c DESC NULLS LAST, h DESC NULLS LAST,
+                    l DESC NULLS LAST, v DESC NULLS LAST) AS rn
+  FROM k WHERE sym IS NOT NULL AND "interval" IS NOT NULL AND start IS NOT NULL)
+WHERE rn = 1
+"""
+
+MISSING_CANDLE_CLOSES_SQL = f"""
+WITH {KLINES_CTE}
+SELECT sym AS Symbol, "interval" AS Time_interval, start, count(*) AS updates, max(ets) AS last_event
+FROM k WHERE sym IS NOT NULL AND "interval" IS NOT NULL AND start IS NOT NULL
+GROUP BY ALL
+HAVING NOT bool_or(coalesce(closed, false))
+"""
+
+LATEST_TICKER_SQL = f"""
+WITH {TICKERS_CTE}
+SELECT sym AS Symbol, ets AS Event_time, lp AS Last_price, pct AS Price_change_percent,
+       qv AS Total_traded_quote_asset_volume
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sym ORDER BY ets DESC, close_time DESC NULLS LAST,
+           lp DESC NULLS LAST, pct DESC NULLS LAST, qv DESC NULLS LAST) AS rn
+  FROM tk WHERE sym IS NOT NULL AND ets IS NOT NULL)
+WHERE rn = 1
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH {TICKERS_CTE},
+snap AS (SELECT * FROM tk WHERE ets = (SELECT max(ets) FROM tk)),
+per AS (
+  SELECT sym, pct, lp FROM (
+    SELECT sym, pct, lp, row_number() OVER (PARTITION BY sym ORDER BY pct DESC, lp DESC NULLS LAST) AS rn
+    FROM snap WHERE sym IS NOT NULL AND pct IS NOT NULL)
+  WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY pct DESC, sym) AS rank, sym AS Symbol,
+       pct AS Price_change_percent, lp AS Last_price
+FROM per ORDER BY rank LIMIT 10
+"""

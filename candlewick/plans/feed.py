@@ -84,3 +84,50 @@ def feed_to_trade_table(spark: SparkSession, base_dir: str) -> DataFrame:
     km = keymaps.read_key_maps(spark, tables.table_path(base_dir, "key_renames"))
     keys = keymaps.column_keys(km, S.TRADES.key_map)
     return D.decode_records(kept, S.TRADES, keys, "exact", keep=("frame_id",))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+#: Route of every frame.  DuckDB keeps the first of repeated JSON keys where
+#: the jobs keep the last, so frames repeating ``e`` may route differently.
+FRAME_ROUTES_CTE = """r AS (
+  SELECT frame_id, received_at AT TIME ZONE 'UTC' AS received_at, value,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                   AND json_type(value, '$.e') = 'VARCHAR' AND json_extract_string(value, '$.e') = 'aggTrade'
+              THEN 'trade'
+              WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                   AND json_type(value, '$.e') = 'VARCHAR' AND json_extract_string(value, '$.e') = 'kline'
+              THEN 'candle'
+              WHEN json_valid(value) AND json_type(value) = 'ARRAY' THEN 'ticker'
+              ELSE 'unrouted' END AS route
+  FROM feed_frames
+)"""
+
+FRAME_ROUTES_SQL = f"""
+WITH {FRAME_ROUTES_CTE}
+SELECT frame_id, route FROM r
+"""
+
+DAILY_FEED_MIX_SQL = f"""
+WITH {FRAME_ROUTES_CTE}
+SELECT received_at::DATE AS day, route, count(*) AS frames, coalesce(sum(strlen(value)), 0) AS bytes
+FROM r GROUP BY ALL
+"""
+
+LATE_FRAMES_SQL = f"""
+WITH {FRAME_ROUTES_CTE},
+lagged AS (
+  SELECT frame_id, route,
+         CASE WHEN route IN ('trade', 'candle') THEN
+           CASE WHEN json_type(value, '$.E') IN ('BIGINT', 'UBIGINT')
+                THEN epoch_us(received_at) // 1000 - json_extract(value, '$.E')::BIGINT END
+         END AS lag_ms
+  FROM r)
+SELECT frame_id, route, lag_ms FROM lagged WHERE lag_ms > 60000
+"""
+
+DUPLICATE_FRAME_TEXTS_SQL = """
+SELECT min(frame_id) AS first_frame_id, count(*) AS copies,
+       min(received_at AT TIME ZONE 'UTC') AS first_received, max(received_at AT TIME ZONE 'UTC') AS last_received
+FROM feed_frames GROUP BY value HAVING count(*) >= 2
+"""

@@ -11,7 +11,7 @@ from candlewick.functions import values as V
 from candlewick.operators import decode as D
 from candlewick.operators import specs as S
 from candlewick.operators import stored as ST
-from candlewick.plans.charts import _klines, _tickers
+from candlewick.plans.charts import KLINES_CTE, TICKERS_CTE, TIME_FMT, _klines, _tickers
 from candlewick.plans.decoding import _keys
 from candlewick.session import prepare, run_dir
 from candlewick.sinks import files
@@ -263,3 +263,56 @@ def profile_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return one.select(F.expr(f"stack({len(names)}, {stack}) as (column_name, differing)"), "records") \
               .select("column_name", "records", F.col("differing").cast("bigint").alias("differing"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+CANDLE_INVARIANT_VIOLATIONS_SQL = f"""
+WITH {KLINES_CTE},
+r AS (
+  SELECT sym, "interval", start, ets, 'low_above_body' AS rule FROM k WHERE l > o OR l > c
+  UNION ALL SELECT sym, "interval", start, ets, 'high_below_body' FROM k WHERE h < o OR h < c
+  UNION ALL SELECT sym, "interval", start, ets, 'taker_above_volume' FROM k WHERE tb > v
+  UNION ALL SELECT sym, "interval", start, ets, 'close_before_start' FROM k WHERE close_time < start)
+SELECT sym AS Symbol, "interval" AS Time_interval, start AS Kline_start_time, ets AS Event_time, rule,
+       count(*) AS rows
+FROM r GROUP BY ALL
+"""
+
+TICKER_INVARIANT_VIOLATIONS_SQL = f"""
+WITH {TICKERS_CTE},
+r AS (
+  SELECT sym, ets, 'low_above_price' AS rule FROM tk WHERE lo > lp OR lo > op
+  UNION ALL SELECT sym, ets, 'high_below_price' FROM tk WHERE hp < lp OR hp < op
+  UNION ALL SELECT sym, ets, 'wavg_outside_range' FROM tk WHERE wa < lo OR wa > hp
+  UNION ALL SELECT sym, ets, 'bad_id_range' FROM tk WHERE first_id > last_id
+  UNION ALL SELECT sym, ets, 'window_not_24h' FROM tk
+    WHERE abs(epoch_us(close_time) - epoch_us(open_time) - 86400000000) > 1000000)
+SELECT sym AS Symbol, ets AS Event_time, rule, count(*) AS rows FROM r GROUP BY ALL
+"""
+
+
+def _time_text_check_part(table: str, column: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND (
+           NOT regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+           OR try_strptime({column}, '{TIME_FMT}') IS NULL)) AS invalid
+FROM {table}"""
+
+
+STORED_TIME_TEXT_CHECK_SQL = "\nUNION ALL\n".join(
+    _time_text_check_part(t, c) for t, cols in _TIME_COLUMNS for c in cols)
+
+DEDUPLICATED_TRADES_SQL = """
+SELECT Event_time, Aggregate_trade_ID, sym AS Symbol, Price, Quantity, First_trade_ID, Last_trade_ID,
+       Trade_time, copies
+FROM (
+  SELECT *, upper(trim(Symbol)) AS sym,
+         count(*) OVER (PARTITION BY upper(trim(Symbol)), Aggregate_trade_ID) AS copies,
+         row_number() OVER (PARTITION BY upper(trim(Symbol)), Aggregate_trade_ID
+           ORDER BY Event_time NULLS LAST, Trade_time NULLS LAST, Price NULLS LAST, Quantity NULLS LAST,
+                    First_trade_ID NULLS LAST, Last_trade_ID NULLS LAST) AS rn
+  FROM agg_trades WHERE Symbol IS NOT NULL AND Aggregate_trade_ID IS NOT NULL)
+WHERE rn = 1
+"""

@@ -92,3 +92,19 @@ def republish_keyed_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """The trade topic copied to ``mkt.aggtrade.keyed`` with each record keyed by symbol."""
     r = _records(spark, base_dir).filter(F.col("topic") == "mkt.aggtrade")
     return keyed_by_symbol(r, "mkt.aggtrade.keyed").select("src_partition", "src_offset", "key", "value")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       min("timestamp" AT TIME ZONE 'UTC') AS first_ts, max("timestamp" AT TIME ZONE 'UTC') AS last_ts
+FROM topic_records GROUP BY ALL
+"""
+
+TOPIC_MINUTE_THROUGHPUT_SQL = """
+SELECT topic, "partition", date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute,
+       count(*) AS records, coalesce(sum(octet_length(value)), 0) AS bytes, count(key) AS keyed
+FROM topic_records GROUP BY ALL
+"""
