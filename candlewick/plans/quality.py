@@ -194,7 +194,7 @@ def _store_and_report(spark: SparkSession, df: DataFrame, job: str, keys: list[s
                       out_path: str | None) -> DataFrame:
     path = out_path or run_dir(spark, job) + "/validated"
     files.split_valid(df, path)
-    return spark.read.parquet(path).select(*keys, "valid", "reason")
+    return spark.read.parquet(path).select(*keys, F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def trade_validation_quarantine(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
