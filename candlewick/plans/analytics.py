@@ -3,8 +3,9 @@ outliers, bursts, id gaps, quantiles, approximate counts and samples.
 
 Sequential logic (bursts, id gaps) is never run as one window over a whole
 symbol: a busy symbol can hold a third of all rows.  Rows are cut into chunks
-(a minute of time, a block of ids); each chunk is scanned on its own and a
-small per-chunk summary, scanned per symbol, carries state across chunks.
+(a minute of time, a block of ids); each chunk is scanned on its own into
+segments, and only the segments, whose number is bounded by the time span or
+id range, are chained per symbol.
 """
 
 from __future__ import annotations
@@ -121,42 +122,46 @@ def trade_bursts(spark: SparkSession, base_dir: str, pause_seconds: int = 10,
                  min_trades: int = 20, chunk_seconds: int = 60) -> DataFrame:
     """Runs of a symbol's trades with no pause over ``pause_seconds``, of ``min_trades`` or more.
 
-    Rows are sorted only within (symbol, chunk of ``chunk_seconds``).  The
-    previous trade of a chunk's first row and the start of a burst that began
-    in an earlier chunk come from per-chunk summaries scanned per symbol.
+    Rows are sorted only within (symbol, chunk of ``chunk_seconds``) and cut
+    into local segments at pauses.  Segments, not rows, are then chained per
+    symbol: a segment continues the previous one unless the pause between them
+    is too long.  A symbol has at most one segment per chunk plus one per
+    pause, so that second step is bounded by the time span, not by volume.
     """
+    if chunk_seconds < pause_seconds:
+        raise ValueError("chunk_seconds must be at least pause_seconds")
+    pause_us = F.lit(pause_seconds * 1_000_000)
     t = _trades(spark, base_dir).filter(F.col("sym").isNotNull() & F.col("ts").isNotNull())
-    us = F.unix_micros("ts")
-    rows = t.select("sym", "ts", "qty", F.floor(us / F.lit(chunk_seconds * 1_000_000)).alias("c"))
-    per_sym = Window.partitionBy("sym").orderBy("c")
-    chunks = (rows.groupBy("sym", "c").agg(F.max("ts").alias("max_ts"))
-                  .select("sym", "c", F.lag("max_ts").over(per_sym).alias("prev_chunk_ts")))
+    rows = t.select("sym", "ts", "qty",
+                    F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).alias("c"))
     in_chunk = Window.partitionBy("sym", "c").orderBy("ts")
-    r = rows.join(chunks, ["sym", "c"])
-    prev = F.coalesce(F.lag("ts").over(in_chunk), F.col("prev_chunk_ts"))
-    gap_us = F.unix_micros("ts") - F.unix_micros(prev)
-    r = r.select("sym", "c", "ts", "qty",
-                 (prev.isNull() | (gap_us > F.lit(pause_seconds * 1_000_000))).alias("is_start"))
-    start_ts = F.when(F.col("is_start"), F.col("ts"))
-    r = r.select("sym", "c", "ts", "qty", "is_start",
-                 F.max(start_ts).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("own_start"))
-    carry = (r.groupBy("sym", "c").agg(F.max(start_ts).alias("last_start"))
-              .select("sym", "c", F.max("last_start").over(
-                  per_sym.rowsBetween(Window.unboundedPreceding, -1)).alias("carry_start")))
-    r = r.join(carry, ["sym", "c"]).select(
-        "sym", "ts", "qty", F.coalesce("own_start", "carry_start").alias("burst"))
-    b = r.groupBy("sym", "burst").agg(F.count(F.lit(1)).alias("trades"), F.max("ts").alias("end"),
-                                      F.sum("qty").alias("volume"))
+    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_chunk))
+    starts = rows.select("sym", "c", "ts", "qty",
+                         F.when(gap.isNull() | (gap > pause_us), 1).otherwise(0).alias("_new"))
+    local = starts.select("sym", "c", "ts", "qty",
+                          F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("seg"))
+    segments = local.groupBy("sym", "c", "seg").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n"), F.sum("qty").alias("vol"))
+    per_sym = Window.partitionBy("sym").orderBy("first_ts")
+    seg_gap = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(per_sym))
+    chained = segments.select("*", F.when(seg_gap.isNull() | (seg_gap > pause_us), 1).otherwise(0).alias("_b"))
+    chained = chained.select("*", F.sum("_b").over(per_sym.rowsBetween(Window.unboundedPreceding, 0)).alias("burst"))
+    b = chained.groupBy("sym", "burst").agg(
+        F.min("first_ts").alias("start"), F.max("last_ts").alias("end"),
+        F.sum("n").alias("trades"), F.sum("vol").alias("volume"))
     return b.filter(F.col("trades") >= min_trades).select(
-        F.col("sym").alias("Symbol"), F.col("burst").alias("start"), "end", "trades", "volume")
+        F.col("sym").alias("Symbol"), "start", "end", F.col("trades").cast("bigint").alias("trades"), "volume")
 
 
 def trade_id_gaps(spark: SparkSession, base_dir: str, block: int = 1 << 20) -> DataFrame:
     """Ranges of exchange trade ids missing between a symbol's stored trades.
 
     Covered ids are the union of [First_trade_ID, Last_trade_ID].  Ranges are
-    sorted within blocks of ``block`` ids; the largest id covered before a
-    block comes from per-block maxima scanned per symbol.
+    merged into covered runs within blocks of ``block`` ids (sorted only
+    inside a block); the runs are then scanned per symbol, and a gap lies
+    between a run and everything covered before it.  Runs per symbol are at
+    most one per block plus one per gap.
     """
     prepare(spark)
     raw = tables.read_table(spark, base_dir, "agg_trades")
@@ -166,14 +171,15 @@ def trade_id_gaps(spark: SparkSession, base_dir: str, block: int = 1 << 20) -> D
                      & (F.col("f") <= F.col("l")))
              .distinct()
              .withColumn("c", F.floor(F.col("f") / F.lit(block))))
-    per_sym = Window.partitionBy("sym").orderBy("c")
-    blocks = (rg.groupBy("sym", "c").agg(F.max("l").alias("max_l"))
-                .select("sym", "c", F.max("max_l").over(
-                    per_sym.rowsBetween(Window.unboundedPreceding, -1)).alias("before")))
-    in_block = Window.partitionBy("sym", "c").orderBy("f", "l").rowsBetween(Window.unboundedPreceding, -1)
-    j = rg.join(blocks, ["sym", "c"])
-    prev = F.greatest(F.max("l").over(in_block), F.col("before"))
-    g = j.select("sym", "f", prev.alias("prev")).filter(
+    in_block = Window.partitionBy("sym", "c").orderBy("f", "l")
+    covered_before = F.max("l").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    starts = rg.select("sym", "c", "f", "l", F.when(
+        covered_before.isNull() | (F.col("f") > covered_before + 1), 1).otherwise(0).alias("_new"))
+    runs = (starts.select("sym", "c", "f", "l",
+                          F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+                  .groupBy("sym", "c", "run").agg(F.min("f").alias("f"), F.max("l").alias("l")))
+    per_sym = Window.partitionBy("sym").orderBy("f", "l").rowsBetween(Window.unboundedPreceding, -1)
+    g = runs.select("sym", "f", F.max("l").over(per_sym).alias("prev")).filter(
         F.col("prev").isNotNull() & (F.col("f") > F.col("prev") + 1))
     return g.select(F.col("sym").alias("Symbol"), (F.col("prev") + 1).alias("gap_first"),
                     (F.col("f") - 1).alias("gap_last"),
