@@ -28,8 +28,6 @@ QUANTITY = "decimal(19,8)"
 VOLUME = "decimal(28,8)"
 PERCENT = "decimal(18,8)"
 
-# Whitespace removed around symbols before they are compared.
-_SYMBOL_TRIM = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,20 +35,26 @@ def _col(c: Column | str) -> Column:
 
 
 def norm_symbol(symbol: Column | str) -> Column:
-    """Symbol compared the way the dashboards group it: trimmed, upper case."""
-    return F.upper(F.btrim(_col(symbol), F.lit(_SYMBOL_TRIM)))
+    """Symbol compared the way the dashboards group it: spaces trimmed, upper case."""
+    return F.upper(F.trim(_col(symbol)))
 
 
 def parse_time_text(text: Column | str) -> Column:
-    """Stored time text to a timestamp; NULL unless it is exactly ``yyyy-MM-dd HH:mm:ss.SSS``."""
+    """Stored time text to a timestamp; NULL unless it is exactly ``yyyy-MM-dd HH:mm:ss.SSS``
+    naming a real date and time.
+
+    The layout is checked first; text in that layout then parses with a plain
+    cast (which rejects impossible dates and times), several times cheaper
+    than a pattern-driven parse.
+    """
     t = _col(text)
-    return F.when(t.rlike(_TIME_TEXT_RE), F.try_to_timestamp(t, F.lit(TIME_TEXT_FORMAT)))
+    return F.when(t.rlike(_TIME_TEXT_RE), t.try_cast("timestamp"))
 
 
 def is_valid_time_text(text: Column | str) -> Column:
     """True for well-formed time text naming a real date and time (NULL for NULL)."""
     t = _col(text)
-    return t.rlike(_TIME_TEXT_RE) & F.try_to_timestamp(t, F.lit(TIME_TEXT_FORMAT)).isNotNull()
+    return t.rlike(_TIME_TEXT_RE) & t.try_cast("timestamp").isNotNull()
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:

@@ -33,17 +33,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "candlewick", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a session with the library's settings.
 
     On a cluster leave ``master`` unset so spark-submit decides; size
-    ``shuffle_partitions`` to the data (AQE coalesces small partitions).
+    ``shuffle_partitions`` to the data (AQE coalesces small partitions) and
+    pass memory and file-split settings in ``extra``.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
