@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from candlewick.functions import payload as P
 from candlewick.operators import decode as D
 from candlewick.operators import specs as S
-from candlewick.session import prepare
+from candlewick.session import prepare, run_dir
+from candlewick.sinks import files
 from candlewick.sources import keymaps, tables
 
 
@@ -105,15 +106,25 @@ def explode_array(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic records whose payload is not the JSON shape their topic expects."""
-    prepare(spark)
-    expected = F.when(F.col("topic") == "mkt.ticker.arr", F.lit("array")).otherwise(F.lit("object"))
-    records = tables.read_table(spark, base_dir, "topic_records").filter(
-        F.col("topic").isin(list(S.TOPICS.values())))
-    shaped = records.select("topic", "partition", "offset",
-                            P.json_shape(P.utf8_text("value")).alias("shape"))
+def rejects(records: DataFrame) -> DataFrame:
+    """Records of the message topics whose payload is not the JSON shape the topic expects.
+
+    Trades and candles expect one JSON object, tickers a JSON array (an empty
+    array is fine).  The payload is kept so rejects can be inspected or replayed.
+    """
+    expected = F.when(F.col("topic") == S.TOPICS["tickers"], F.lit("array")).otherwise(F.lit("object"))
+    shaped = (records.filter(F.col("topic").isin(list(S.TOPICS.values())))
+              .select("topic", "partition", "offset", "value",
+                      P.json_shape(P.utf8_text("value")).alias("shape")))
     return (shaped.filter(F.col("shape") != expected)
             .select("topic", "partition", "offset",
                     F.when(F.col("shape") == "invalid", F.lit("invalid_json"))
-                     .otherwise(F.lit("wrong_shape")).alias("reason")))
+                     .otherwise(F.lit("wrong_shape")).alias("reason"), "value"))
+
+
+def parse_rejects(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Topic records whose payload has the wrong JSON shape, written beside the decoded tables."""
+    prepare(spark)
+    bad = rejects(tables.read_table(spark, base_dir, "topic_records"))
+    path = out_path or run_dir(spark, "parse_rejects") + "/rejects"
+    return files.materialize(spark, bad, path).select("topic", "partition", "offset", "reason")

@@ -9,7 +9,8 @@ from candlewick.functions import payload as P
 from candlewick.operators import decode as D
 from candlewick.operators import routing as R
 from candlewick.operators import specs as S
-from candlewick.session import prepare
+from candlewick.session import prepare, run_dir
+from candlewick.sinks import files
 from candlewick.sources import keymaps, tables
 
 
@@ -27,10 +28,16 @@ def route_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     return classified_frames(spark, base_dir).select("frame_id", "route")
 
 
-def route_unrouted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dead letters: frames no route accepts, unchanged, with the reason."""
-    c = classified_frames(spark, base_dir).filter(F.col("route") == "unrouted")
-    return c.select("frame_id", "value", R.unrouted_reason().alias("reason"))
+def dead_letters(frames: DataFrame) -> DataFrame:
+    """Frames no route accepts, unchanged, with the reason (frames from :func:`R.classify`)."""
+    return frames.filter(F.col("route") == "unrouted").select(
+        "frame_id", "value", R.unrouted_reason().alias("reason"))
+
+
+def route_unrouted(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Dead letters: frames no route accepts, written to a dead-letter folder and read back."""
+    path = out_path or run_dir(spark, "dead_letters") + "/frames"
+    return files.materialize(spark, dead_letters(classified_frames(spark, base_dir)), path)
 
 
 def subscription_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,15 +82,16 @@ def duplicate_frames(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("first_frame_id", "copies", "first_received", "last_received"))
 
 
-def feed_to_trade_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Subscribed trade frames of the raw feed, decoded into typed trade rows."""
+def feed_to_trade_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Subscribed trade frames of the raw feed, decoded into typed trade rows and stored."""
     c = classified_frames(spark, base_dir).filter(F.col("route") == "trade")
     frames = R.match_keys(c)
     subs = tables.read_table(spark, base_dir, "subscriptions")
     kept = R.subscribed(frames, subs).select("frame_id", "value")
     km = keymaps.read_key_maps(spark, tables.table_path(base_dir, "key_renames"))
     keys = keymaps.column_keys(km, S.TRADES.key_map)
-    return D.decode_records(kept, S.TRADES, keys, "exact", keep=("frame_id",))
+    rows = D.decode_records(kept, S.TRADES, keys, "exact", keep=("frame_id",))
+    return files.materialize(spark, rows, out_path or run_dir(spark, "feed_to_trade_table") + "/trades")
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------

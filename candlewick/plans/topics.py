@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import payload as P
-from candlewick.session import prepare
+from candlewick.session import prepare, run_dir
+from candlewick.sinks import topics as topic_sink
 from candlewick.sources import tables
 
 
@@ -88,10 +89,18 @@ def keyed_by_symbol(records: DataFrame, target_topic: str) -> DataFrame:
                          F.lit(target_topic).alias("topic"))
 
 
-def republish_keyed_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The trade topic copied to ``mkt.aggtrade.keyed`` with each record keyed by symbol."""
+def republish_keyed_by_symbol(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The trade topic copied to ``mkt.aggtrade.keyed`` with each record keyed by symbol.
+
+    Records are published to a file-backed topic (a failed write fails the
+    job) and the published records are read back.  With Kafka, the same
+    records go to :func:`candlewick.sinks.topics.publish_kafka`, whose
+    producer settings retry and then fail the write on a send error.
+    """
     r = _records(spark, base_dir).filter(F.col("topic") == "mkt.aggtrade")
-    return keyed_by_symbol(r, "mkt.aggtrade.keyed").select("src_partition", "src_offset", "key", "value")
+    path = out_path or run_dir(spark, "republish_keyed_by_symbol") + "/topics"
+    topic_sink.publish_files(keyed_by_symbol(r, "mkt.aggtrade.keyed"), path)
+    return spark.read.parquet(path).select("src_partition", "src_offset", "key", "value")
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------
