@@ -104,3 +104,13 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
             if q.isActive:
                 q.stop()
         raise
+
+
+def to_console(stream: DataFrame, num_rows: int = 20, checkpoint: str | None = None,
+               trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Print each micro-batch with cells untruncated (for looking at a live topic)."""
+    w = (stream.writeStream.format("console").option("truncate", "false")
+         .option("numRows", str(num_rows)).outputMode("append"))
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return trigger.apply(w).start()

@@ -200,3 +200,12 @@ def test_decode_works_on_streams(spark, data_root):
     stream = landing.decoded_stream(spark, source, S.TRADES, _keys(spark, base, S.TRADES))
     assert stream.isStreaming
     assert [f.name for f in stream.schema] == S.TRADES.column_names
+
+
+def test_console_sink_prints_batches(spark, data_root, scratch):
+    base = _base(data_root, "sf0.001")
+    stream = landing.decoded_stream(spark, jobs.topic_source(base, S.TRADES), S.TRADES,
+                                    _keys(spark, base, S.TRADES))
+    q = landing.to_console(stream, num_rows=3, checkpoint=f"{scratch}/cp")
+    landing.await_all(spark, [q])
+    assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
