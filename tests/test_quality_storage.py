@@ -178,7 +178,7 @@ def test_merge_by_id_is_idempotent(spark, data_root, scale, scratch):
     records = tables.topic_records(spark, base, "mkt.aggtrade")
     km = keymaps.read_key_maps(spark, tables.table_path(base, "key_renames"))
     decoded = D.decode(records, S.TRADES, keymaps.column_keys(km, "aggtrade"), "exact", keep=("partition", "offset"))
-    again = storage.merge_trades(spark, decoded, f"{scratch}/table", f"{scratch}/seen")
+    again = storage.merge_trades(spark, decoded, scratch)
     assert_same(spark_rows(again.select(*names, "copies")), rows_of(want), "merge again")
 
 
@@ -258,3 +258,19 @@ def test_sample_is_reproducible_sub_multiset(spark, data_root):
     assert not (a - table)
     n = sum(table.values())
     assert abs(sum(a.values()) - n / 100) <= 4 * math.sqrt(n * 0.0099) + 1
+
+
+def test_merge_in_steps_equals_one_merge(spark, data_root, scratch):
+    from candlewick.operators import decode as D
+    base = _base(data_root, "odd")
+    records = tables.topic_records(spark, base, "mkt.aggtrade")
+    km = keymaps.read_key_maps(spark, tables.table_path(base, "key_renames"))
+    decoded = D.decode(records, S.TRADES, keymaps.column_keys(km, "aggtrade"), "exact", keep=("partition", "offset"))
+    once = storage.merge_trades(spark, decoded, f"{scratch}/once")
+    # Records arrive in two steps: the first part of every partition, then the whole topic.
+    storage.merge_trades(spark, decoded.filter("offset < 40"), f"{scratch}/steps")
+    # A merge that died after writing its table but before its positions is ignored.
+    once.limit(3).write.parquet(f"{scratch}/steps/v=2/table")
+    stepped = storage.merge_trades(spark, decoded, f"{scratch}/steps")
+    cols = S.TRADES.column_names + ["copies"]
+    assert_same(spark_rows(stepped.select(*cols)), spark_rows(once.select(*cols)), "stepped merge")
