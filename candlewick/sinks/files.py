@@ -1,8 +1,8 @@
-"""File-backed sinks: stored tables, quarantine tables and file-backed topics.
+"""File-backed sinks: stored tables, quarantine tables and versioned tables.
 
-Offline (and in tests) a topic is a Parquet folder partitioned by ``topic``
-with the same columns a topic source delivers; in production the same
-DataFrames go to a Kafka sink (see :mod:`candlewick.sinks.topics`).
+Nothing here deletes or overwrites existing files.  A table that is rebuilt
+gets a new version folder ``<root>/v=<n>`` and readers take the newest
+finished one; a one-off output goes to a folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -10,15 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` (one batch write)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append ``df`` to the table at ``path`` (created on first write)."""
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -26,13 +19,16 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return a fresh read of it (cuts lineage)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and return a fresh read of it (cuts lineage).
+
+    Fails if ``path`` already exists, so existing data is never replaced.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def split_valid(df: DataFrame, path: str, flag: str = "valid") -> tuple[str, str]:
-    """Write validated rows once, partitioned by ``flag``.
+    """Append validated rows once, partitioned by ``flag``.
 
     Returns (stored table path, quarantine path): the ``flag=true`` partition
     holds the rows to store, ``flag=false`` the quarantined ones with their
@@ -55,7 +51,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers of ``root/v=<n>`` folders, ascending."""
+    """Version numbers of ``root/v=<n>`` folders, ascending (finished or not)."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -65,3 +61,29 @@ def versions(spark: SparkSession, root: str) -> list[int]:
         if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
             out.append(int(name[2:]))
     return sorted(out)
+
+
+def finished_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Versions whose ``marker`` file exists (written when the version's write committed)."""
+    return [v for v in versions(spark, root) if exists(spark, f"{root}/v={v}/{marker}")]
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """Path of a new version folder, never one used by an earlier (even failed) attempt."""
+    known = versions(spark, root)
+    return f"{root}/v={(known[-1] + 1) if known else 1}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Publish ``df`` as the newest version of the table at ``root`` and return it."""
+    path = next_version(spark, root)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest finished version of the table at ``root``."""
+    done = finished_versions(spark, root)
+    if not done:
+        raise FileNotFoundError(f"no finished version under {root}")
+    return spark.read.parquet(f"{root}/v={done[-1]}")

@@ -1,9 +1,10 @@
 """A keyed table maintained by upserts from streaming micro-batches.
 
 Without a transactional table format, an upsert is stored as an append-only
-log of versions partitioned by ``batch_id``: a replayed batch overwrites its
-own partition, and the current table is the newest version of each key.
-``compact`` folds the log into a single version when it grows.
+log of versions partitioned by ``batch_id``, and the current table is the
+newest version of each key.  A replayed batch appends the same rows again
+under the same batch id, which leaves the current table unchanged.
+``compact`` folds the log into a single version in a new folder.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 
 def upsert(batch: DataFrame, batch_id: int, path: str) -> None:
     """Record one micro-batch of changed rows (each key at most once per batch)."""
-    (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def current(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
@@ -27,6 +27,6 @@ def current(spark: SparkSession, path: str, keys: list[str], columns: list[str])
 
 
 def compact(spark: SparkSession, path: str, out_path: str, keys: list[str], columns: list[str]) -> None:
-    """Write the current table to ``out_path`` as one version (batch 0)."""
-    current(spark, path, keys, columns).withColumn("batch_id", F.lit(0)).write.mode("overwrite") \
+    """Write the current table to the new folder ``out_path`` as one version (batch 0)."""
+    current(spark, path, keys, columns).withColumn("batch_id", F.lit(0)).write.mode("errorifexists") \
         .partitionBy("batch_id").parquet(out_path)

@@ -18,7 +18,6 @@ from candlewick.operators import specs as S
 from candlewick.plans.decoding import _keys
 from candlewick.session import prepare, run_dir
 from candlewick.sinks import jdbc, keyed
-from candlewick.sinks import topics as topic_sink
 from candlewick.sources import tables
 from candlewick.sources.topics import FileTopic, KafkaTopic, read_frame_stream, read_topic_stream
 from candlewick.streaming import landing
@@ -105,42 +104,42 @@ def stream_trades_replay_safe(spark: SparkSession, base_dir: str, url: str | Non
 
 # --- fan-out -------------------------------------------------------------------
 
-def fanout_batch(topics_path: str, dead_letter_path: str):
-    """``foreachBatch`` function publishing routed frames and dead letters idempotently per batch."""
+def fanout_records(frames: DataFrame) -> DataFrame:
+    """Every frame with its route: routed frames as topic records (no key, the text as
+    UTF-8 bytes), unrouted frames with the reason they were not routed."""
+    c = R.classify(frames)
+    return c.select("frame_id", "route", R.route_topic().alias("topic"),
+                    F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                    F.when(F.col("route") == "unrouted", R.unrouted_reason()).alias("reason"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs from one micro-batch: classify once, keep it for both writes.
-        c = R.classify(batch).persist()
-        routed = c.filter(F.col("route") != "unrouted").withColumn("topic", R.route_topic())
-        records = topic_sink.to_records(routed.select("frame_id", "route", "value", "topic"))
-        topic_sink.publish_files(records, topics_path, batch_id)
-        dead = c.filter(F.col("route") == "unrouted").select(
-            "frame_id", "value", R.unrouted_reason().alias("reason"), F.lit(int(batch_id)).alias("batch_id"))
-        (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(dead_letter_path))
-        c.unpersist()
 
-    return write
+def start_fanout(spark: SparkSession, frames: DataFrame, out_path: str, checkpoint: str,
+                 trigger: landing.Trigger = landing.Trigger()) -> StreamingQuery:
+    """Route a frame stream into a file-backed topic folder partitioned by route.
+
+    ``route=trade|candle|ticker`` hold the published topic records and
+    ``route=unrouted`` the dead letters.  Spark's file sink commits each
+    micro-batch in its log, so a restart on the checkpoint publishes every
+    frame exactly once and readers never see a half-written batch.
+    """
+    w = (fanout_records(frames).writeStream.format("parquet").partitionBy("route")
+         .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
+    return trigger.apply(w).start()
 
 
 def ingest_feed_to_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route the raw feed as a stream and publish each frame unchanged to its topic.
 
     Routed frames are published as UTF-8 values with no key; unrouted frames go
-    to a dead-letter folder.  Writes are keyed by micro-batch id, so a restart
-    on the checkpoint publishes every frame exactly once.
+    to the dead letters.  Every frame is published exactly once across restarts.
     """
     prepare(spark)
     work = run_dir(spark, "ingest_feed_to_topics")
     frames = read_frame_stream(spark, base_dir, glob="feed_frames.parquet")
-    q = (frames.writeStream.foreachBatch(fanout_batch(f"{work}/topics", f"{work}/dead_letters"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q = start_fanout(spark, frames, f"{work}/topics", f"{work}/checkpoint")
     landing.await_all(spark, [q])
-    pub = spark.read.parquet(f"{work}/topics").select(
+    return spark.read.parquet(f"{work}/topics").select(
         "frame_id", "route", "topic", F.col("value").cast("string").alias("value"))
-    dead = spark.read.parquet(f"{work}/dead_letters").select(
-        "frame_id", F.lit("unrouted").alias("route"), F.lit(None).cast("string").alias("topic"), "value")
-    return pub.unionByName(dead)
 
 
 # --- stateful ------------------------------------------------------------------

@@ -76,10 +76,9 @@ def ledger_id(checkpoint: str) -> str:
 
 def replay_safe_writer(jdbc_options: dict[str, str], query_id: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each (query, batch) once."""
-    staging = jdbc_options["dbtable"] + "_STAGE"
 
     def write(df: DataFrame, batch_id: int) -> None:
-        jdbc.append_once(df, batch_id, query_id, jdbc_options, staging)
+        jdbc.append_once(df, batch_id, query_id, jdbc_options)
 
     return write
 

@@ -168,21 +168,19 @@ def test_fanout_publishes_each_frame_once_across_restarts(spark, data_root, scra
     from candlewick.sources.topics import read_frame_stream
 
     def run():
-        q = (read_frame_stream(spark, inbox).writeStream
-             .foreachBatch(jobs.fanout_batch(f"{work}/topics", f"{work}/dead"))
-             .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start())
+        q = jobs.start_fanout(spark, read_frame_stream(spark, inbox), f"{work}/topics", f"{work}/cp")
         landing.await_all(spark, [q])
 
     run()
     b.write.mode("append").parquet(inbox)
     run()
     run()
-    pub = spark.read.parquet(f"{work}/topics").select("frame_id", "route")
-    dead = spark.read.parquet(f"{work}/dead").select("frame_id", F.lit("unrouted").alias("route"))
-    assert_same(spark_rows(pub.unionByName(dead)), spark_rows(feed.route_frames(spark, base)), "fan-out")
+    out = spark.read.parquet(f"{work}/topics")
+    assert_same(spark_rows(out.select("frame_id", "route")), spark_rows(feed.route_frames(spark, base)), "fan-out")
+    assert_same(spark_rows(out.filter("route = 'unrouted'").select("frame_id", "reason")),
+                spark_rows(feed.route_unrouted(spark, base).select("frame_id", "reason")), "dead letters")
     # Values are the frame text unchanged, keys are NULL.
-    published = spark.read.parquet(f"{work}/topics").select(
-        "frame_id", "key", F.col("value").cast("string").alias("published"))
+    published = out.select("frame_id", "key", F.col("value").cast("string").alias("published"))
     joined = published.join(fr, "frame_id")
     assert joined.filter(F.col("key").isNotNull()).count() == 0
     assert joined.filter(F.col("published") != F.col("value")).count() == 0
