@@ -227,7 +227,7 @@ def sampled_trades(spark: SparkSession, base_dir: str, fraction: float = 0.01, s
         withReplacement=False, fraction=fraction, seed=seed)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 DAILY_MINUTE_RETURN_VOLATILITY_SQL = f"""
 WITH {TRADES_CTE},

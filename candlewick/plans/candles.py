@@ -112,7 +112,7 @@ def ticker_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("volume") != 0, F.col("quote_volume") / F.col("volume")).alias("vwap"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 MINUTE_CANDLES_FROM_TRADES_SQL = f"""
 WITH {TRADES_CTE}

@@ -178,7 +178,7 @@ def top_movers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
                       "Price_change_percent", "Last_price")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 #: Stored time text to a timestamp (NULL unless it parses).
 TIME_FMT = "%Y-%m-%d %H:%M:%S.%g"

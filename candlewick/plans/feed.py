@@ -94,7 +94,7 @@ def feed_to_trade_table(spark: SparkSession, base_dir: str, out_path: str | None
     return files.materialize(spark, rows, out_path or run_dir(spark, "feed_to_trade_table") + "/trades")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 #: Route of every frame.  DuckDB keeps the first of repeated JSON keys where
 #: the jobs keep the last, so frames repeating ``e`` may route differently.

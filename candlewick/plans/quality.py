@@ -265,7 +265,7 @@ def profile_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("column_name", "records", F.col("differing").cast("bigint").alias("differing"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 CANDLE_INVARIANT_VIOLATIONS_SQL = f"""
 WITH {KLINES_CTE},

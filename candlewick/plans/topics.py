@@ -103,7 +103,7 @@ def republish_keyed_by_symbol(spark: SparkSession, base_dir: str, out_path: str
     return spark.read.parquet(path).select("src_partition", "src_offset", "key", "value")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 TOPIC_PARTITION_SUMMARY_SQL = """
 SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,

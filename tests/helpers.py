@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB SQL or Python references."""
+"""Comparison helpers: Spark results against DuckDB SQL or plain-Python results."""
 
 from __future__ import annotations
 

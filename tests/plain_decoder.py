@@ -1,4 +1,4 @@
-"""A plain-Python decoder of topic records, used as the brute-force reference.
+"""A plain-Python decoder of topic records, the brute-force check of the Spark decoders.
 
 It follows the documented semantics one record at a time with the standard
 ``json`` module (exact decimals, last repeated key wins, strict grammar).

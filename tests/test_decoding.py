@@ -1,4 +1,4 @@
-"""Decoders against the plain-Python reference, and golden frames with known values."""
+"""Decoders against the plain-Python decoder, and golden frames with known values."""
 
 import os
 from decimal import Decimal
@@ -8,7 +8,7 @@ import pytest
 from candlewick.operators import specs as S
 from candlewick.plans import decoding
 from candlewick.sources import keymaps, tables
-from tests import reference_decoder as ref
+from tests import plain_decoder as ref
 from tests.helpers import assert_same, rows_of, spark_rows
 
 JOBS = [
@@ -28,7 +28,7 @@ def _base(data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,spec,profile", JOBS, ids=[j.__name__ for j, _, _ in JOBS])
-def test_decoder_matches_reference(spark, data_root, job, spec, profile, scale):
+def test_decoder_matches_plain_decoder(spark, data_root, job, spec, profile, scale):
     base = _base(data_root, scale)
     km = keymaps.read_key_maps(spark, tables.table_path(base, "key_renames"))
     keys = keymaps.column_keys(km, spec.key_map)

@@ -1,4 +1,4 @@
-"""Routing, payload-shape and envelope jobs against plain-Python references."""
+"""Routing, payload-shape and envelope jobs against plain-Python results."""
 
 import datetime as dt
 import os
@@ -9,7 +9,7 @@ import pytest
 
 from candlewick.plans import decoding, feed, topics
 from candlewick.sources import keymaps, tables
-from tests import reference_decoder as ref
+from tests import plain_decoder as ref
 from tests.helpers import assert_same, rows_of, spark_rows
 
 SCALES = ["sf0.001", "odd"]

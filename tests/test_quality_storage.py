@@ -10,7 +10,7 @@ import pytest
 from candlewick.operators import specs as S
 from candlewick.plans import analytics, decoding, quality, storage
 from candlewick.sources import keymaps, tables
-from tests import reference_decoder as ref
+from tests import plain_decoder as ref
 from tests.helpers import assert_same, rows_of, spark_rows
 
 SCALES = ["sf0.001", "odd"]

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same Parquet tables)."""
+"""Each job against SQL stating its result (DuckDB over the same Parquet tables)."""
 
 import os
 
@@ -48,7 +48,7 @@ DIGITS = {analytics.symbol_return_correlation: 6, analytics.return_volatility: 7
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_matches_sql(spark, data_root, job, sql, scale):
     base = os.path.join(data_root, scale)
     if not os.path.isdir(base):
         base = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
