@@ -169,8 +169,14 @@ def stream_latest_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_upserts(spark, stream, work, ["Symbol"])
 
 
-def upsert_candle_state(spark: SparkSession, base_dir: str, horizon: str | None = None) -> DataFrame:
-    """Latest state of every candle, merged by key from the streaming candle topic."""
+def upsert_candle_state(spark: SparkSession, base_dir: str, horizon: str | None = "2 days") -> DataFrame:
+    """Latest state of every candle, merged by key from the streaming candle topic.
+
+    State is kept per candle until the watermark on the candle start passes
+    ``horizon`` (longer than the longest interval plus the feed's lateness);
+    updates for candles older than that are dropped as late, so a late update
+    never replaces a newer one.
+    """
     prepare(spark)
     work = run_dir(spark, "upsert_candle_state")
     decoded = D.decode(read_topic_stream(spark, topic_source(base_dir, S.CANDLES)), S.CANDLES,
