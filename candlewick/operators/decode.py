@@ -119,20 +119,39 @@ def decode(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str], profile: st
     return decode_records(df, spec, keys, profile, value_col, keep)
 
 
+def _written_number(text: Column, wire: str) -> Column:
+    """The number text written after the first ``"wire":`` in the payload ('' if none)."""
+    return F.regexp_extract(text, '"\\Q' + wire + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def rename_keys_raw(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str],
                     value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Give each top-level field its column name, keeping the raw value text (before typing)."""
+    """Give each top-level field its column name, keeping the raw value text (before typing).
+
+    Strings come back unquoted and unescaped, booleans as ``true``/``false``
+    and numbers exactly as written: the parsed value keeps every digit, and the
+    text written in the payload is used whenever it denotes the same number
+    (it keeps exponent form, trailing zeros and signs as sent).
+    """
     text = P.utf8_text(value_col)
     parsed = P.parse(text)
     obj = F.when(P.json_shape(text, parsed) == "object", parsed)
-    staged = df.select(*keep, obj.alias("_rec"))
+    staged = df.select(*keep, text.alias("_t"), obj.alias("_rec"))
     cols = []
     for name in spec.column_names:
         wire = keys.get(name)
         if wire is None:
             cols.append(F.lit(None).cast("string").alias(name))
-        else:
-            cols.append(P.raw_value_text(F.col("_rec"), wire_path(spec, wire)).alias(name))
+            continue
+        path = wire_path(spec, wire)
+        raw = P.raw_value_text(F.col("_rec"), path)
+        if path == _path(wire):
+            kind = P.field_kind(F.col("_rec"), path)
+            written = _written_number(F.col("_t"), wire)
+            same = written.try_cast("double") == P.field(F.col("_rec"), path, "double")
+            raw = F.when(kind.isin("number", "integer") & (written != "") & F.coalesce(same, F.lit(False)),
+                         written).otherwise(raw)
+        cols.append(raw.alias(name))
     return staged.select(*keep, *cols)
 
 

@@ -19,6 +19,10 @@ EPOCH = dt.datetime(1970, 1, 1)
 _INT_TEXT = re.compile(r"^\s*[+-]?\d+\s*$")
 
 
+class Written(str):
+    """A JSON number kept as the text it was written with."""
+
+
 def _reject_constant(name):
     raise ValueError(name)
 

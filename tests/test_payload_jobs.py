@@ -1,6 +1,7 @@
 """Routing, payload-shape and envelope jobs against plain-Python results."""
 
 import datetime as dt
+import json
 import os
 import re
 from collections import Counter
@@ -147,8 +148,14 @@ def test_explode_rename_replace(spark, data_root, scale):
     for r in trades:
         text = ref.payload_text(r.value)
         kind, v = ref.loads(text)
+        written = {}
+        if kind == "object":
+            # Numbers exactly as written: parse them as their source text.
+            raw = json.loads(text, parse_float=ref.Written, parse_int=ref.Written)
+            written = {k: x for k, x in raw.items() if isinstance(x, ref.Written)}
         renamed.append((r.partition, r.offset,
-                        *[ref.raw_text(v.get(keys[c])) if kind == "object" else None for c in cols]))
+                        *[(str(written[keys[c]]) if keys[c] in written else ref.raw_text(v.get(keys[c])))
+                          if kind == "object" else None for c in cols]))
         out = text
         for pattern, replacement in rules:
             out = re.sub(pattern, lambda m, rep=replacement: rep, out) if out is not None else None
