@@ -63,13 +63,6 @@ def record_columns(record: Column, spec: S.MessageSpec, keys: dict[str, str],
     return cols
 
 
-def with_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_text`` (payload as valid UTF-8), ``_json`` (VARIANT) and ``_shape``."""
-    return (df.withColumn("_text", P.utf8_text(value_col))
-              .withColumn("_json", P.parse(F.col("_text")))
-              .withColumn("_shape", P.json_shape(F.col("_text"), F.col("_json"))))
-
-
 def decode_records(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str],
                    profile: str = "exact", value_col: str = "value",
                    keep: tuple[str, ...] = ()) -> DataFrame:

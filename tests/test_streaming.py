@@ -207,3 +207,17 @@ def test_console_sink_prints_batches(spark, data_root, scratch):
     q = landing.to_console(stream, num_rows=3, checkpoint=f"{scratch}/cp")
     landing.await_all(spark, [q])
     assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
+
+
+def test_text_frame_stream_routes_lines(spark, scratch):
+    from candlewick.operators import routing as R
+    from candlewick.sources.topics import read_text_frame_stream
+
+    # Frames made up for the test, one JSON text per line.
+    lines = ['{"e":"aggTrade","s":"ORBUSDT"}', '[{"s":"ORBUSDT"}]', '{"e":"kline","k":{}}', 'not json']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/frames")
+    routed = R.classify(read_text_frame_stream(spark, f"{scratch}/frames")).select("value", "route")
+    q = (routed.writeStream.format("memory").queryName("text_frames").trigger(availableNow=True).start())
+    landing.await_all(spark, [q])
+    got = {r.value: r.route for r in spark.sql("SELECT * FROM text_frames").collect()}
+    assert got == dict(zip(lines, ["trade", "ticker", "candle", "unrouted"]))
