@@ -57,10 +57,17 @@ def is_valid_time_text(text: Column | str) -> Column:
     return t.rlike(_TIME_TEXT_RE) & t.try_cast("timestamp").isNotNull()
 
 
+#: Epoch milliseconds of 0001-01-02 00:00:00.000 and 9999-12-31 23:59:59.999 UTC: the
+#: four-digit-year range of stored time text, less the first day, which common
+#: client libraries cannot convert to local date-times.
+MIN_EPOCH_MS = -62_135_510_400_000
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds (bigint) to a timestamp; NULL when out of range."""
-    micros = F.try_multiply(_col(ms), F.lit(1000))
-    return F.when(micros.isNotNull(), F.timestamp_micros(micros))
+    """Epoch milliseconds (bigint) to a timestamp; NULL outside the supported calendar range."""
+    m = _col(ms)
+    return F.when(m.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(m))
 
 
 def timestamp_to_second_text(ts: Column | str) -> Column:

@@ -103,7 +103,7 @@ def to_float32(text):
 
 def to_time(text):
     ms = to_bigint(text)
-    if ms is None:
+    if ms is None or not -62_135_510_400_000 <= ms <= 253_402_300_799_999:
         return None
     try:
         return EPOCH + dt.timedelta(milliseconds=ms)
