@@ -87,10 +87,11 @@ def feed_to_trade_table(spark: SparkSession, base_dir: str, out_path: str | None
     c = classified_frames(spark, base_dir).filter(F.col("route") == "trade")
     frames = R.match_keys(c)
     subs = tables.read_table(spark, base_dir, "subscriptions")
-    kept = R.subscribed(frames, subs).select("frame_id", "value")
+    # Trade frames are JSON objects already parsed by the router: decode that parse.
+    kept = R.subscribed(frames, subs).select("frame_id", "_json")
     km = keymaps.read_key_maps(spark, tables.table_path(base_dir, "key_renames"))
     keys = keymaps.column_keys(km, S.TRADES.key_map)
-    rows = D.decode_records(kept, S.TRADES, keys, "exact", keep=("frame_id",))
+    rows = kept.select("frame_id", *D.record_columns(F.col("_json"), S.TRADES, keys, "exact"))
     return files.materialize(spark, rows, out_path or run_dir(spark, "feed_to_trade_table") + "/trades")
 
 

@@ -41,7 +41,8 @@ def test_price_series_prunes_at_the_scan(spark, data_root):
     assert "ReadSchema: struct<Symbol:string,Price:float,Trade_time:string>" in plan
 
 
-def test_subscriptions_are_broadcast_after_a_size_check(spark, data_root):
+def test_small_subscription_tables_are_broadcast(spark, data_root):
+    # The planner broadcasts the subscription table because its size is under the threshold.
     plan = _plan(feed.subscription_filter(spark, _base(data_root)))
     assert "BroadcastHashJoin LeftSemi" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
