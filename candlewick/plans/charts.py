@@ -178,6 +178,33 @@ def top_movers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
                       "Price_change_percent", "Last_price")
 
 
+def symbol_table_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol: stored rows and latest times in the trade, candle and ticker tables.
+
+    Shows symbols that went quiet in one feed while alive in the others (for
+    example trades still landing but candles stopped).  Each table is reduced
+    to one row per symbol before the three are joined.
+    """
+    prepare(spark)
+    tr = (tables.read_table(spark, base_dir, "agg_trades")
+          .select(V.norm_symbol("Symbol").alias("Symbol"), V.parse_time_text("Trade_time").alias("ts"))
+          .filter(F.col("Symbol").isNotNull())
+          .groupBy("Symbol").agg(F.count(F.lit(1)).alias("trade_rows"), F.max("ts").alias("last_trade")))
+    kl = (tables.read_table(spark, base_dir, "klines")
+          .select(V.norm_symbol("Symbol").alias("Symbol"), V.parse_time_text("Event_time").alias("ts"))
+          .filter(F.col("Symbol").isNotNull())
+          .groupBy("Symbol").agg(F.count(F.lit(1)).alias("candle_rows"), F.max("ts").alias("last_candle")))
+    tk = (tables.read_table(spark, base_dir, "ticker_stats")
+          .select(V.norm_symbol("Symbol").alias("Symbol"), V.parse_time_text("Event_time").alias("ts"))
+          .filter(F.col("Symbol").isNotNull())
+          .groupBy("Symbol").agg(F.count(F.lit(1)).alias("ticker_rows"), F.max("ts").alias("last_ticker")))
+    j = tr.join(kl, "Symbol", "full_outer").join(tk, "Symbol", "full_outer")
+    return j.select("Symbol",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("trade_rows", "candle_rows", "ticker_rows")],
+                    "last_trade", "last_candle", "last_ticker")
+
+
 # --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 #: Stored time text to a timestamp (NULL unless it parses).
@@ -334,3 +361,16 @@ SELECT row_number() OVER (ORDER BY pct DESC, sym) AS rank, sym AS Symbol,
        pct AS Price_change_percent, lp AS Last_price
 FROM per ORDER BY rank LIMIT 10
 """
+
+SYMBOL_TABLE_COVERAGE_SQL = f"""
+WITH tr AS (SELECT upper(trim(Symbol)) AS sym, count(*) AS n, max(try_strptime(Trade_time, '{TIME_FMT}')) AS last
+            FROM agg_trades WHERE Symbol IS NOT NULL GROUP BY 1),
+kl AS (SELECT upper(trim(Symbol)) AS sym, count(*) AS n, max(try_strptime(Event_time, '{TIME_FMT}')) AS last
+       FROM klines WHERE Symbol IS NOT NULL GROUP BY 1),
+tk AS (SELECT upper(trim(Symbol)) AS sym, count(*) AS n, max(try_strptime(Event_time, '{TIME_FMT}')) AS last
+       FROM ticker_stats WHERE Symbol IS NOT NULL GROUP BY 1),
+s AS (SELECT sym FROM tr UNION SELECT sym FROM kl UNION SELECT sym FROM tk)
+SELECT s.sym AS Symbol, coalesce(tr.n, 0) AS trade_rows, coalesce(kl.n, 0) AS candle_rows,
+       coalesce(tk.n, 0) AS ticker_rows, tr.last AS last_trade, kl.last AS last_candle, tk.last AS last_ticker
+FROM s LEFT JOIN tr ON tr.sym = s.sym LEFT JOIN kl ON kl.sym = s.sym LEFT JOIN tk ON tk.sym = s.sym
+"""

@@ -19,6 +19,7 @@ CASES = [
     (charts.missing_candle_closes, charts.MISSING_CANDLE_CLOSES_SQL),
     (charts.latest_ticker_per_symbol, charts.LATEST_TICKER_SQL),
     (charts.top_movers, charts.TOP_MOVERS_SQL),
+    (charts.symbol_table_coverage, charts.SYMBOL_TABLE_COVERAGE_SQL),
     (candles.candles_from_trades, candles.MINUTE_CANDLES_FROM_TRADES_SQL),
     (candles.candle_rollup, candles.FIVE_MINUTE_ROLLUP_SQL),
     (candles.candle_gaps, candles.CANDLE_GAPS_SQL),
