@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import payload as P
@@ -95,6 +95,34 @@ def feed_to_trade_table(spark: SparkSession, base_dir: str, out_path: str | None
     return files.materialize(spark, rows, out_path or run_dir(spark, "feed_to_trade_table") + "/trades")
 
 
+def feed_outages(spark: SparkSession, base_dir: str, min_gap_seconds: int = 60) -> DataFrame:
+    """Periods longer than ``min_gap_seconds`` in which no frame was landed at all.
+
+    Frames are reduced to their first and last landing time per minute; gaps
+    are found between consecutive minutes within a day, and the first minute
+    of a day looks back to the last landing of the previous day through a
+    per-day summary.  Work after the first aggregation is bounded by the
+    minutes in the time span, never by the number of frames.  Gaps shorter
+    than a minute are not looked for, so ``min_gap_seconds`` is at least 60.
+    """
+    if min_gap_seconds < 60:
+        raise ValueError("min_gap_seconds must be at least 60")
+    prepare(spark)
+    f = _frames(spark, base_dir).select("received_at")
+    minutes = (f.groupBy(F.date_trunc("minute", "received_at").alias("minute"))
+                .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+                .withColumn("day", F.to_date("minute")))
+    # One row per day: the global order over days is small.
+    days = (minutes.groupBy("day").agg(F.max("last").alias("day_last"))
+                   .select("day", F.lag("day_last").over(Window.orderBy("day")).alias("prev_day_last")))
+    in_day = Window.partitionBy("day").orderBy("minute")
+    prev = F.coalesce(F.lag("last").over(in_day), F.col("prev_day_last"))
+    gaps = (minutes.join(days, "day")
+            .select(prev.alias("gap_start"), F.col("first").alias("gap_end"))
+            .withColumn("gap_seconds", (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1e6)))
+    return gaps.filter(F.col("gap_seconds") > min_gap_seconds)
+
+
 # --- the same results in SQL (DuckDB, tables registered as views under their names)
 
 #: Route of every frame.  DuckDB keeps the first of repeated JSON keys where
@@ -140,3 +168,10 @@ SELECT min(frame_id) AS first_frame_id, count(*) AS copies,
        min(received_at AT TIME ZONE 'UTC') AS first_received, max(received_at AT TIME ZONE 'UTC') AS last_received
 FROM feed_frames GROUP BY value HAVING count(*) >= 2
 """
+
+FEED_OUTAGES_SQL = """
+WITH f AS (SELECT received_at AT TIME ZONE 'UTC' AS t FROM feed_frames),
+g AS (SELECT lag(t) OVER (ORDER BY t) AS gap_start, t AS gap_end FROM f)
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 60
+"""

@@ -40,6 +40,7 @@ CASES = [
     (feed.feed_mix_daily, feed.DAILY_FEED_MIX_SQL),
     (feed.late_frame_report, feed.LATE_FRAMES_SQL),
     (feed.duplicate_frames, feed.DUPLICATE_FRAME_TEXTS_SQL),
+    (feed.feed_outages, feed.FEED_OUTAGES_SQL),
 ]
 
 # Correlations and volatilities are sums of many rounded terms: compare fewer digits.
