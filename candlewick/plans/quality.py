@@ -250,13 +250,16 @@ def profile_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, logical in S.TRADES.columns:
         x, c = F.col("x_" + name), F.col("c_" + name)
         if logical == S.TIME:
-            back = V.parse_time_text(c)
+            same = V.parse_time_text(c) == x
         elif logical in (S.PRICE, S.QUANTITY):
-            back = c.cast("decimal(38,18)")
-            x = x.cast("decimal(38,18)")
+            # A float equals a value with at most 8 decimals only if its binary
+            # fraction has at most 8 bits; such floats convert to decimal exactly.
+            d = c.cast("double")
+            back = F.when(d * 256 == F.floor(d * 256), c.try_cast("decimal(38,18)"))
+            same = back == x.cast("decimal(38,18)")
         else:
-            back = c
-        differs = (x.isNull() != back.isNull()) | (x.isNotNull() & (x != back))
+            same = c == x
+        differs = (x.isNull() != c.isNull()) | (x.isNotNull() & c.isNotNull() & ~F.coalesce(same, F.lit(False)))
         aggs.append(F.count(F.when(differs, 1)).alias(name))
     one = both.agg(*aggs)
     names = S.TRADES.column_names

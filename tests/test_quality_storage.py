@@ -274,3 +274,26 @@ def test_merge_in_steps_equals_one_merge(spark, data_root, scratch):
     stepped = storage.merge_trades(spark, decoded, f"{scratch}/steps")
     cols = S.TRADES.column_names + ["copies"]
     assert_same(spark_rows(stepped.select(*cols)), spark_rows(once.select(*cols)), "stepped merge")
+
+
+def test_profile_drift_on_built_records(spark, scratch):
+    import datetime as dt
+    # Trade messages made up for the test: exact and lossy values side by side.
+    msgs = [
+        '{"E":1704067200000,"s":"A","a":1,"p":"0.5","q":"2","i":1,"I":1,"t":1704067200000}',
+        '{"E":1704067200999,"s":"A","a":2,"p":"0.1","q":"1e-30","i":1,"I":1,"t":1704067200000}',
+        '{"E":1704067200000,"s":"A","a":3,"p":"1e30","q":"abc","i":1,"I":1,"t":1704067200000}',
+        'not json',
+    ]
+    rows = [(None, m.encode(), "mkt.aggtrade", 0, i, dt.datetime(2024, 1, 1), 0) for i, m in enumerate(msgs)]
+    spark.createDataFrame(rows, tables.TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    pairs = [("E", "Event_time"), ("s", "Symbol"), ("a", "Aggregate_trade_ID"), ("p", "Price"), ("q", "Quantity"),
+             ("i", "First_trade_ID"), ("I", "Last_trade_ID"), ("t", "Trade_time")]
+    renames = [("aggtrade", n + 1, f'"{w}"\\s*:', f'"{c}":') for n, (w, c) in enumerate(pairs)]
+    spark.createDataFrame(renames, "map_name string, position int, pattern string, replacement string") \
+        .write.parquet(f"{scratch}/key_renames.parquet")
+    got = {r.column_name: (r.records, r.differing) for r in quality.profile_drift_report(spark, scratch).collect()}
+    assert got["Event_time"] == (4, 1)
+    assert got["Price"] == (4, 2)  # 0.1 is not a float; 1e30 overflows the exact decimal
+    assert got["Quantity"] == (4, 1)  # 1e-30 rounds to 0 in the exact profile
+    assert got["Symbol"] == (4, 0) and got["Trade_time"] == (4, 0)
