@@ -173,17 +173,18 @@ def trade_id_gaps(spark: SparkSession, base_dir: str, block: int = 1 << 20) -> D
              .withColumn("c", F.floor(F.col("f") / F.lit(block))))
     in_block = Window.partitionBy("sym", "c").orderBy("f", "l")
     covered_before = F.max("l").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    # try_add: an id range may end at the largest bigint, past which nothing is missing.
     starts = rg.select("sym", "c", "f", "l", F.when(
-        covered_before.isNull() | (F.col("f") > covered_before + 1), 1).otherwise(0).alias("_new"))
+        covered_before.isNull() | (F.col("f") > F.try_add(covered_before, F.lit(1))), 1).otherwise(0).alias("_new"))
     runs = (starts.select("sym", "c", "f", "l",
                           F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
                   .groupBy("sym", "c", "run").agg(F.min("f").alias("f"), F.max("l").alias("l")))
     per_sym = Window.partitionBy("sym").orderBy("f", "l").rowsBetween(Window.unboundedPreceding, -1)
     g = runs.select("sym", "f", F.max("l").over(per_sym).alias("prev")).filter(
-        F.col("prev").isNotNull() & (F.col("f") > F.col("prev") + 1))
+        F.col("prev").isNotNull() & (F.col("f") > F.try_add(F.col("prev"), F.lit(1))))
     return g.select(F.col("sym").alias("Symbol"), (F.col("prev") + 1).alias("gap_first"),
                     (F.col("f") - 1).alias("gap_last"),
-                    (F.col("f") - F.col("prev") - 1).alias("missing"))
+                    F.try_subtract(F.try_subtract(F.col("f"), F.col("prev")), F.lit(1)).alias("missing"))
 
 
 def trade_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

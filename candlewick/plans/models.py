@@ -79,7 +79,9 @@ def daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.log(F.max_by("close", "minute") / F.min_by("open", "minute")).alias("day_return"),
                 F.log1p(F.coalesce(F.sum("quote"), F.lit(0.0))).alias("log_volume"),
                 F.count("r").alias("n_returns"))
-             .filter((F.col("n_returns") >= 2) & F.col("volatility").isNotNull()))
+             .filter((F.col("n_returns") >= 2) & F.col("volatility").isNotNull() & ~F.isnan("volatility")
+                     & F.col("day_return").isNotNull() & ~F.isnan("day_return")
+                     & F.col("log_volume").isNotNull() & ~F.isnan("log_volume")))
 
 
 def volatility_regimes(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 11) -> DataFrame:

@@ -72,3 +72,13 @@ def test_id_gaps_match_whole_sequence(spark, scratch, block):
     got = analytics.trade_id_gaps(spark, scratch, block=block)
     assert got.count() > 0
     assert_same(spark_rows(got), duck_rows(duck(scratch), analytics.TRADE_ID_GAPS_SQL), f"block={block}")
+
+
+def test_id_gaps_at_the_ends_of_the_bigint_range(spark, scratch):
+    top = 2 ** 63 - 1
+    # Ranges made up for the test, touching the smallest and largest bigint.
+    rows = [("2026-02-02 00:00:00.000", 1, "ORBUSDT", 1.0, 1.0, f, l, "2026-02-02 00:00:00.000")
+            for f, l in ((-(2 ** 63), -(2 ** 63) + 5), (-(2 ** 63) + 9, 0), (10, top - 3), (top - 1, top))]
+    _write_trades(spark, scratch, rows)
+    got = sorted((r.gap_first, r.gap_last, r.missing) for r in analytics.trade_id_gaps(spark, scratch).collect())
+    assert got == [(-(2 ** 63) + 6, -(2 ** 63) + 8, 3), (1, 9, 9), (top - 2, top - 2, 1)]
