@@ -67,7 +67,7 @@ def late_frame_report(spark: SparkSession, base_dir: str) -> DataFrame:
     c = classified_frames(spark, base_dir).filter(F.col("route").isin("trade", "candle"))
     e = P.json_integer(F.col("_json"), "$['E']")
     received_ms = F.floor(F.unix_micros("received_at") / F.lit(1000)).cast("bigint")
-    lagged = c.select("frame_id", "route", (received_ms - e).alias("lag_ms"))
+    lagged = c.select("frame_id", "route", F.try_subtract(received_ms, e).alias("lag_ms"))
     return lagged.filter(F.col("lag_ms") > 60000)
 
 
