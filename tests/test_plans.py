@@ -55,3 +55,14 @@ def test_sequential_scans_never_window_a_whole_symbol_over_rows(spark, data_root
         # Row-level windows are keyed by symbol and chunk.
         windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
         assert windows
+
+
+def test_stored_trade_aggregates_combine_before_each_shuffle(spark, data_root):
+    plan = _plan(charts.chart_series(spark, _base(data_root)))
+    tree = plan.split("\n\n")[0].splitlines()
+    # Every exchange sits on top of a partial aggregation of its input.
+    for i, line in enumerate(tree):
+        if "Exchange" in line and "BroadcastExchange" not in line:
+            below = " ".join(tree[i + 1:i + 3])
+            assert "Aggregate" in below, tree
+    assert "ReadSchema: struct<Event_time:string,Aggregate_trade_ID:bigint,Symbol:string,Price:float" in plan
