@@ -82,10 +82,13 @@ def dedup_trade_stream(trades: DataFrame, horizon: str = "1 hour") -> DataFrame:
     """Drop repeated trades (same symbol and aggregate trade id) within ``horizon`` of event time.
 
     State holds only the ids seen within the horizon behind the watermark.
+    A row without a symbol, a trade id or a readable trade time cannot be
+    recognised as a repeat, so it passes through unchanged.
     """
     rows = trades.select(*ST.TRADE_COLUMNS).withColumn("_sym", V.norm_symbol("Symbol")).withColumn(
-        "_ts", V.parse_time_text("Trade_time")).filter(
-        F.col("_sym").isNotNull() & F.col("Aggregate_trade_ID").isNotNull() & F.col("_ts").isNotNull())
-    return (rows.withWatermark("_ts", horizon)
-                .dropDuplicatesWithinWatermark(["_sym", "Aggregate_trade_ID"])
-                .drop("_sym", "_ts"))
+        "_ts", V.parse_time_text("Trade_time"))
+    complete = F.col("_sym").isNotNull() & F.col("Aggregate_trade_ID").isNotNull() & F.col("_ts").isNotNull()
+    deduped = (rows.filter(complete).withWatermark("_ts", horizon)
+                   .dropDuplicatesWithinWatermark(["_sym", "Aggregate_trade_ID"])
+                   .drop("_sym", "_ts"))
+    return deduped.unionByName(rows.filter(~complete).drop("_sym", "_ts"))

@@ -151,12 +151,17 @@ def test_stream_dedup(spark, data_root):
     base = _base(data_root, "odd")
     got = jobs.stream_dedup_trades(spark, base, horizon="100 days")
     from candlewick.functions import values as V
-    keys = got.select(V.norm_symbol("Symbol").alias("s"), "Aggregate_trade_ID")
+    complete = (V.norm_symbol("Symbol").isNotNull() & F.col("Aggregate_trade_ID").isNotNull()
+                & V.parse_time_text("Trade_time").isNotNull())
+    keys = got.filter(complete).select(V.norm_symbol("Symbol").alias("s"), "Aggregate_trade_ID")
     assert keys.count() == keys.distinct().count()
-    raw = tables.read_table(spark, base, "agg_trades").filter(
-        F.col("Symbol").isNotNull() & F.col("Aggregate_trade_ID").isNotNull()
-        & V.parse_time_text("Trade_time").isNotNull())
+    stored = tables.read_table(spark, base, "agg_trades")
+    raw = stored.filter(complete)
     assert keys.distinct().count() == raw.select(V.norm_symbol("Symbol"), "Aggregate_trade_ID").distinct().count()
+    # Rows that cannot be matched as repeats come out unchanged, every copy of them.
+    incomplete = stored.filter(~complete | complete.isNull())
+    assert incomplete.count() > 0
+    assert_same(spark_rows(got.filter(~complete | complete.isNull())), spark_rows(incomplete), "pass-through rows")
 
 
 def test_fanout_publishes_each_frame_once_across_restarts(spark, data_root, scratch):
