@@ -31,32 +31,37 @@ def hourly_closes(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("sym", "hour", F.coalesce("trade_close", "candle_close").alias("close"))
 
 
-def forecast_next_hour(closes: DataFrame, lookback_hours: int = 24, damping: float = 0.5) -> DataFrame:
-    """Forecast each symbol's close for the hour after its last known hour.
-
-    A least-squares line is fitted to log closes over the last
-    ``lookback_hours`` hours of each symbol (gaps allowed); the forecast moves
-    the last close by ``damping`` times the fitted hourly drift.  Symbols with
-    fewer than 3 hours in the lookback get the last close unchanged.
+def forecasts_by_hour(closes: DataFrame, lookback_hours: int = 24, damping: float = 0.5) -> DataFrame:
+    """For every (symbol, hour) with a close: the forecast of the following hour's close.
+
+    A least-squares line is fitted to log closes of the ``lookback_hours``
+    hours ending at that hour (gaps allowed); the forecast moves the close by
+    ``damping`` times the fitted hourly drift.  With fewer than 3 hours in the
+    lookback the close is carried forward unchanged.  The window runs over one
+    row per symbol and hour, so its size is bounded by the lookback.
     """
-    last = Window.partitionBy("sym")
-    c = closes.withColumn("_last_hour", F.max("hour").over(last))
-    x = (F.unix_micros("hour") - F.unix_micros("_last_hour")) / F.lit(HOUR_US)
-    recent = c.filter(x > -lookback_hours).select("sym", "hour", "close", "_last_hour", x.alias("x"),
-                                                  F.log("close").alias("y"))
-    fit = recent.groupBy("sym").agg(
-        F.max("_last_hour").alias("last_hour"),
-        F.max_by("close", "hour").alias("last_close"),
-        F.count(F.lit(1)).alias("n_hours"),
-        F.regr_slope("y", "x").alias("slope"))
+    t = F.unix_micros("hour")
+    w = (Window.partitionBy("sym").orderBy(t)
+         .rangeBetween(-(lookback_hours * HOUR_US - 1), 0))
+    x = t / F.lit(HOUR_US)
+    fit = closes.select("sym", "hour", "close",
+                        F.count(F.lit(1)).over(w).alias("n_hours"),
+                        F.regr_slope(F.log("close"), x).over(w).alias("slope"))
     drift = F.when(F.col("n_hours") >= 3, F.coalesce(F.col("slope"), F.lit(0.0))).otherwise(F.lit(0.0))
     return fit.select(
-        F.col("sym").alias("Symbol"), "last_hour", "last_close",
-        F.timestamp_micros(F.unix_micros("last_hour") + F.lit(HOUR_US)).alias("forecast_hour"),
-        (F.col("last_close") * F.exp(F.lit(damping) * drift)).alias("forecast_close"),
+        F.col("sym").alias("Symbol"), F.col("hour").alias("last_hour"), F.col("close").alias("last_close"),
+        F.timestamp_micros(t + F.lit(HOUR_US)).alias("forecast_hour"),
+        (F.col("close") * F.exp(F.lit(damping) * drift)).alias("forecast_close"),
         F.col("n_hours").cast("int").alias("n_hours"), drift.alias("hourly_drift"))
 
 
+def forecast_next_hour(closes: DataFrame, lookback_hours: int = 24, damping: float = 0.5) -> DataFrame:
+    """Forecast each symbol's close for the hour after its last known hour."""
+    f = forecasts_by_hour(closes, lookback_hours, damping)
+    return (f.groupBy("Symbol").agg(F.max_by(F.struct(*f.columns), "last_hour").alias("f"))
+             .select("f.*"))
+
+
 def price_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour closing price per symbol from its recent hourly trade and candle closes."""
     return forecast_next_hour(hourly_closes(spark, base_dir))

@@ -33,6 +33,25 @@ def test_forecast_beats_loose_bound_on_held_out_hour(spark, data_root):
     assert sum(err) / len(err) <= 1.1 * sum(naive) / len(naive) + 1e-9
 
 
+def test_forecast_backtest_over_every_hour(spark, data_root):
+    base = _base(data_root, "sf0.01")
+    closes = models.hourly_closes(spark, base)
+    fc = models.forecasts_by_hour(closes)
+    actual = closes.select(F.col("sym").alias("Symbol"), F.col("hour").alias("forecast_hour"),
+                           F.col("close").alias("actual"))
+    r = fc.join(actual, ["Symbol", "forecast_hour"]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("forecast_close") - F.col("actual")) / F.col("actual")).alias("mape"),
+        F.avg(F.abs(F.col("last_close") - F.col("actual")) / F.col("actual")).alias("naive")).first()
+    print("backtest origins", r.n, "forecast MAPE", r.mape, "naive MAPE", r.naive)
+    assert r.n >= 1000
+    assert r.mape <= 1.1 * r.naive + 1e-9
+    # The published forecast is the backtest's row at each symbol's latest hour.
+    latest = fc.groupBy("Symbol").agg(F.max("last_hour").alias("last_hour")).join(fc, ["Symbol", "last_hour"])
+    assert_same(spark_rows(models.forecast_next_hour(closes)), spark_rows(latest.select(*fc.columns)),
+                "forecast at the latest hour")
+
+
 def test_forecast_one_row_per_symbol(spark, data_root):
     base = _base(data_root, "odd")
     fc = models.price_forecast(spark, base)
