@@ -53,13 +53,21 @@ def hourly_returns(t: DataFrame) -> DataFrame:
 _MOMENTS = "a string, b string, n long, sx double, sy double, sxx double, syy double, sxy double"
 
 
-def _pair_moments(pdf):
-    """Co-moments of every symbol pair over the hours of one block (numpy)."""
+def _pair_moments(key, pdf):
+    """Co-moments of symbol pairs over the hours of one block and tile pair (numpy).
+
+    ``key`` is (block, lower tile, upper tile).  For two different tiles only
+    pairs with one symbol in each are emitted; for a tile with itself, every
+    pair within it.  So each pair comes out of exactly one group per block.
+    """
     import numpy as np
     import pandas as pd
 
+    diagonal = key[1] == key[2]
     wide = pdf.pivot_table(index="hour", columns="sym", values="r", aggfunc="first")
     syms = [str(s) for s in wide.columns]
+    tile_of = pdf.groupby("sym")["_tile"].first()
+    tiles = [int(tile_of[s]) for s in wide.columns]
     x = wide.to_numpy(dtype="float64")
     m = (~np.isnan(x)).astype("float64")
     x0 = np.where(m > 0, x, 0.0)
@@ -71,27 +79,37 @@ def _pair_moments(pdf):
     out = []
     for ii, i in enumerate(order):
         for j in order[ii + 1:]:
-            if n[i, j] > 0:
+            if n[i, j] > 0 and (diagonal or tiles[i] != tiles[j]):
                 out.append((syms[i], syms[j], int(n[i, j]), sx[i, j], sx[j, i],
                             sxx[i, j], sxx[j, i], sxy[i, j]))
     return pd.DataFrame(out, columns=["a", "b", "n", "sx", "sy", "sxx", "syy", "sxy"])
 
 
 def symbol_return_correlation(spark: SparkSession, base_dir: str, min_hours: int = 24,
-                              block_days: int = 7) -> DataFrame:
+                              block_days: int = 7, tile_symbols: int = 512) -> DataFrame:
     """Pearson correlation of hourly returns for every pair of symbols.
 
-    Returns are cut into blocks of ``block_days``; each block (at most
-    24 x days x symbols values) is turned into co-moment matrices with numpy
-    and only per-pair sums leave it.  The sums are added per pair in a shuffle
+    Returns are cut into blocks of ``block_days`` and symbols into hash tiles
+    of about ``tile_symbols``; each (block, tile pair) group (at most
+    24 x days x 2 x tile_symbols values) is turned into co-moment matrices
+    with numpy and only per-pair sums leave it.  A return row is sent to the
+    groups of its tile with every tile, so memory per group stays bounded
+    however many symbols there are.  The sums are added per pair in a shuffle
     whose size is pairs x blocks, independent of the number of trades.
     """
     t = _trades(spark, base_dir).filter(
         F.col("sym").isNotNull() & F.col("ts").isNotNull() & (F.col("price") > 0))
     r = hourly_returns(t)
+    # One number to the driver: how many tiles the symbols need.
+    n_syms = r.select("sym").distinct().count()
+    n_tiles = max(1, -(-n_syms // tile_symbols))
     block = F.floor(F.unix_seconds("hour") / F.lit(block_days * 86400)).alias("_block")
-    moments = r.select(block, "hour", "sym", "r").groupBy("_block").applyInPandas(
-        lambda pdf: _pair_moments(pdf), _MOMENTS)
+    tile = F.pmod(F.xxhash64("sym"), F.lit(n_tiles)).cast("int")
+    rows = (r.select(block, "hour", "sym", "r", tile.alias("_tile"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))))
+    rows = rows.select("_block", "hour", "sym", "r", "_tile",
+                       F.least("_tile", "_other").alias("_ti"), F.greatest("_tile", "_other").alias("_tj"))
+    moments = rows.groupBy("_block", "_ti", "_tj").applyInPandas(_pair_moments, _MOMENTS)
     s = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in
                                         ("n", "sx", "sy", "sxx", "syy", "sxy")])
     s = s.filter(F.col("n") >= min_hours)

@@ -58,3 +58,14 @@ def test_matches_sql(spark, data_root, job, sql, scale):
     got = spark_rows(job(spark, base), digits)
     want = duck_rows(duck(base), sql, digits)
     assert_same(got, want, f"{job.__name__} at {scale}")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tiled_correlation_matches_sql(spark, data_root, scale):
+    # Three symbols per tile: many tile pairs, each pair still counted once.
+    base = os.path.join(data_root, scale)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+    got = spark_rows(analytics.symbol_return_correlation(spark, base, tile_symbols=3), 6)
+    want = duck_rows(duck(base), analytics.HOURLY_RETURN_CORRELATION_SQL, 6)
+    assert_same(got, want, f"tiled correlation at {scale}")
