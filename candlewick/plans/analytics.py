@@ -176,10 +176,12 @@ def trade_id_gaps(spark: SparkSession, base_dir: str, block: int = 1 << 20) -> D
     """Ranges of exchange trade ids missing between a symbol's stored trades.
 
     Covered ids are the union of [First_trade_ID, Last_trade_ID].  Ranges are
-    merged into covered runs within blocks of ``block`` ids (sorted only
-    inside a block); the runs are then scanned per symbol, and a gap lies
-    between a run and everything covered before it.  Runs per symbol are at
-    most one per block plus one per gap.
+    put in blocks of ``block`` ids by their first id.  The largest id covered
+    by each block is carried forward per symbol over one row per block, so
+    that scan is bounded by the id range, not by trades or gaps.  Each range
+    is then compared, inside its own (symbol, block), with everything covered
+    before it: the earlier blocks and the earlier ranges of its block.  A gap
+    is found once, at the first range after it.
     """
     prepare(spark)
     raw = tables.read_table(spark, base_dir, "agg_trades")
@@ -189,17 +191,15 @@ def trade_id_gaps(spark: SparkSession, base_dir: str, block: int = 1 << 20) -> D
                      & (F.col("f") <= F.col("l")))
              .distinct()
              .withColumn("c", F.floor(F.col("f") / F.lit(block))))
-    in_block = Window.partitionBy("sym", "c").orderBy("f", "l")
-    covered_before = F.max("l").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_blocks = Window.partitionBy("sym").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rg.groupBy("sym", "c").agg(F.max("l").alias("_block_last"))
+                .select("sym", "c", F.max("_block_last").over(earlier_blocks).alias("_before_block")))
+    in_block = Window.partitionBy("sym", "c").orderBy("f", "l").rowsBetween(Window.unboundedPreceding, -1)
+    # greatest() skips NULLs: the first range of a symbol has nothing before it.
+    prev = F.greatest(F.col("_before_block"), F.max("l").over(in_block))
     # try_add: an id range may end at the largest bigint, past which nothing is missing.
-    starts = rg.select("sym", "c", "f", "l", F.when(
-        covered_before.isNull() | (F.col("f") > F.try_add(covered_before, F.lit(1))), 1).otherwise(0).alias("_new"))
-    runs = (starts.select("sym", "c", "f", "l",
-                          F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
-                  .groupBy("sym", "c", "run").agg(F.min("f").alias("f"), F.max("l").alias("l")))
-    per_sym = Window.partitionBy("sym").orderBy("f", "l").rowsBetween(Window.unboundedPreceding, -1)
-    g = runs.select("sym", "f", F.max("l").over(per_sym).alias("prev")).filter(
-        F.col("prev").isNotNull() & (F.col("f") > F.try_add(F.col("prev"), F.lit(1))))
+    g = (rg.join(blocks, ["sym", "c"]).select("sym", "f", prev.alias("prev"))
+           .filter(F.col("prev").isNotNull() & (F.col("f") > F.try_add(F.col("prev"), F.lit(1)))))
     return g.select(F.col("sym").alias("Symbol"), (F.col("prev") + 1).alias("gap_first"),
                     (F.col("f") - 1).alias("gap_last"),
                     F.try_subtract(F.try_subtract(F.col("f"), F.col("prev")), F.lit(1)).alias("missing"))
