@@ -49,24 +49,25 @@ def json_shape(text: Column | str, parsed: Column | None = None) -> Column:
     after it is caught separately:
 
     * the value's closing bracket must end the text;
-    * an object must be the only element of ``[text]`` and an array the only
-      value of ``{"k":text}``.  Either wrapper turns trailing values, commas or
-      stray closing brackets of the other kind into a parse error or a second
-      element, at the price of one more tokenizing pass over the text;
+    * an object or array must be the only element of ``[text]`` and the only
+      value of ``{"k":text}``.  Text after the value can only survive the
+      first wrapper by starting with ``]`` and the second by starting with
+      ``}``, so together they turn any trailing values, commas or stray
+      closing brackets into a parse error or a second element, at the price
+      of two more tokenizing passes over the text;
     * a scalar must match the JSON scalar grammar as a whole.
     """
     t = _col(text)
     v = parse(t) if parsed is None else parsed
     first = F.substring(F.ltrim(t, F.lit(JSON_WS)), 1, 1)
     last = F.substring(F.rtrim(t, F.lit(JSON_WS)), -1, 1)
-    object_alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    array_alone = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}")))) == 1
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}")))) == 1
+    alone = F.coalesce(in_array & in_object, F.lit(False))
     return (
         F.when(v.isNull(), F.lit("invalid"))
-        .when(first == "{", F.when((last == "}") & F.coalesce(object_alone, F.lit(False)), F.lit("object"))
-              .otherwise(F.lit("invalid")))
-        .when(first == "[", F.when((last == "]") & F.coalesce(array_alone, F.lit(False)), F.lit("array"))
-              .otherwise(F.lit("invalid")))
+        .when(first == "{", F.when((last == "}") & alone, F.lit("object")).otherwise(F.lit("invalid")))
+        .when(first == "[", F.when((last == "]") & alone, F.lit("array")).otherwise(F.lit("invalid")))
         .when(t.rlike(_SCALAR_RE), F.lit("scalar"))
         .otherwise(F.lit("invalid"))
     )

@@ -85,3 +85,25 @@ def test_every_frame_takes_exactly_one_route(spark, texts):
     assert len(routes) == len(texts)
     for i, t in enumerate(texts):
         assert routes[i] == _expected(t), t
+
+
+# Texts made up for this test: valid values, and values followed by stray text
+# that a parser stopping after the first value would accept.
+SHAPE_TEXTS = ['{"a":1}', '{"a":1}]}', '{"a":1}}]', '[1]}]', '[1]]}', '{"a":1},2', '[1],2', '[1]]',
+               ' {"a":[1,{"b":2}]} ', '[{"a":1}]}]', '{"k":[1]}]}', '[]', '{}', '{}]}', '[]}]', '[[]]',
+               '{"a":{"b":{}}}}]', '{"a":1,"a":2}', '{"a":1} {"b":2}', '[1] [2]', '{"a":"}]"}', '1]', '"x"}']
+
+
+def _strict_shape(text):
+    try:
+        v = json.loads(text)
+    except ValueError:
+        return "invalid"
+    return "object" if isinstance(v, dict) else "array" if isinstance(v, list) else "scalar"
+
+
+def test_json_shape_rejects_text_after_the_value(spark):
+    from candlewick.functions import payload as P
+    df = spark.createDataFrame([(t,) for t in SHAPE_TEXTS], "value string")
+    got = {r.value: r.shape for r in df.select("value", P.json_shape("value").alias("shape")).collect()}
+    assert got == {t: _strict_shape(t) for t in SHAPE_TEXTS}
