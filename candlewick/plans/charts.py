@@ -90,7 +90,8 @@ def symbol_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _trades(spark, base_dir).filter(F.col("sym").isNotNull())
     per = t.groupBy(F.col("sym").alias("Symbol")).agg(
         F.count(F.lit(1)).alias("trades"), F.min("ts").alias("first_time"), F.max("ts").alias("last_time"))
-    # One row per symbol: the total over this small result is cheap.
+    # One row per symbol reaches this window, so one partition holds only the
+    # symbols; a scalar subquery instead would re-read the de-duplicated trades.
     total = F.sum("trades").over(Window.partitionBy(F.lit(1)))
     return per.select("Symbol", "trades", "first_time", "last_time",
                       (F.col("trades") / total).cast("double").alias("share"))
