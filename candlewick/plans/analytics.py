@@ -100,8 +100,10 @@ def symbol_return_correlation(spark: SparkSession, base_dir: str, min_hours: int
     t = _trades(spark, base_dir).filter(
         F.col("sym").isNotNull() & F.col("ts").isNotNull() & (F.col("price") > 0))
     r = hourly_returns(t)
-    # One number to the driver: how many tiles the symbols need.
-    n_syms = r.select("sym").distinct().count()
+    # One number to the driver: how many tiles the symbols need, from an
+    # approximate count over the stored symbol column alone (one narrow scan).
+    stored = tables.read_table(spark, base_dir, "agg_trades")
+    n_syms = stored.agg(F.approx_count_distinct(V.norm_symbol("Symbol"))).first()[0] or 0
     n_tiles = max(1, -(-n_syms // tile_symbols))
     block = F.floor(F.unix_seconds("hour") / F.lit(block_days * 86400)).alias("_block")
     tile = F.pmod(F.xxhash64("sym"), F.lit(n_tiles)).cast("int")

@@ -38,7 +38,8 @@ def forecasts_by_hour(closes: DataFrame, lookback_hours: int = 24, damping: floa
     hours ending at that hour (gaps allowed); the forecast moves the close by
     ``damping`` times the fitted hourly drift.  With fewer than 3 hours in the
     lookback the close is carried forward unchanged.  The window runs over one
-    row per symbol and hour, so its size is bounded by the lookback.
+    row per symbol and hour (bounded by the time span, not by trades), and
+    each frame holds at most ``lookback_hours`` rows.
     """
     t = F.unix_micros("hour")
     w = (Window.partitionBy("sym").orderBy(t)
