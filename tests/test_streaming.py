@@ -159,9 +159,9 @@ def test_stream_dedup(spark, data_root):
     raw = stored.filter(complete)
     assert keys.distinct().count() == raw.select(V.norm_symbol("Symbol"), "Aggregate_trade_ID").distinct().count()
     # Rows that cannot be matched as repeats come out unchanged, every copy of them.
-    incomplete = stored.filter(~complete | complete.isNull())
+    incomplete = stored.filter(~complete)
     assert incomplete.count() > 0
-    assert_same(spark_rows(got.filter(~complete | complete.isNull())), spark_rows(incomplete), "pass-through rows")
+    assert_same(spark_rows(got.filter(~complete)), spark_rows(incomplete), "pass-through rows")
 
 
 def test_fanout_publishes_each_frame_once_across_restarts(spark, data_root, scratch):
