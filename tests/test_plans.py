@@ -66,3 +66,14 @@ def test_stored_trade_aggregates_combine_before_each_shuffle(spark, data_root):
             below = " ".join(tree[i + 1:i + 3])
             assert "Aggregate" in below, tree
     assert "ReadSchema: struct<Event_time:string,Aggregate_trade_ID:bigint,Symbol:string,Price:float" in plan
+
+
+def test_subscription_coverage_counts_frames_before_joining(spark, data_root):
+    plan = _plan(feed.subscription_coverage(spark, _base(data_root)))
+    sections = re.split(r"\n\(\d+\) ", plan)
+    scans = [sec for sec in sections if sec.startswith("Scan parquet") and "feed_frames.parquet" in sec]
+    assert len(scans) == 1, "the feed is scanned once"
+    # Frames are counted per (route, symbol, interval) map-side; no frame meets a subscription row.
+    assert "partial_count" in plan
+    assert "array_contains" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
