@@ -77,3 +77,11 @@ def test_subscription_coverage_counts_frames_before_joining(spark, data_root):
     assert "partial_count" in plan
     assert "array_contains" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_id_gaps_scan_a_symbol_only_over_block_rows(spark, data_root):
+    plan = _plan(analytics.trade_id_gaps(spark, _base(data_root)))
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
+    by_symbol_only = [w for w in windows if re.search(r"\], \[sym#\d+\], \[", w)]
+    # The one window keyed by symbol alone runs over one row per id block.
+    assert len(by_symbol_only) == 1 and "_block_last" in by_symbol_only[0], windows
