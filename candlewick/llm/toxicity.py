@@ -1,10 +1,11 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled text: one of ordinary text, and
-one that also holds the words typical of toxic text. A short window that holds such
-a word, or a part of it, compresses better with the second. The differences in
+one that also holds the words typical of toxic text. A window of one word compresses
+better with the second if the word, or a part of it, is typical. The differences in
 compressed length over a document's windows form a histogram, and a logistic model
-calibrated on labelled documents turns that into a probability.
+calibrated on labelled documents turns that into a probability. Wider windows add up
+the chance matches of several words and find much less.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.components import materialise
 from candlewick.llm.membership import rows_with_keys
-from candlewick.llm.words import lower_ascii, spaced_word_bytes, split_words, text_bytes, text_slices
+from candlewick.llm.words import hash_words, lower_ascii, spaced_word_bytes, split_words, text_bytes, text_slices
 from candlewick.session import prepare
 from candlewick.sources.tables import read_table
 
-WINDOW_BYTES = 64
-ORDINARY_WINDOWS = 256
+EXCERPT_CHARS = 64
+LEVEL = 9
+#: zstandard stores an input as it is unless that saves a few bytes, and looks for no match in its last bytes.
+#: So each window begins with a mark that both dictionaries hold, and ends in bytes that neither has.
+MARK, TAIL = bytes(range(128, 160)), bytes(range(1, 13))
+ORDINARY_EXCERPTS = 256
 #: Differences in compressed length are counted from LOWEST to HIGHEST bytes, the ends holding all beyond.
 LOWEST, HIGHEST = -4, 9
 #: At most this many labelled documents of each class are learned from.
@@ -50,24 +56,24 @@ class ToxicityModel:
         counts = np.zeros((len(texts), HIGHEST - LOWEST + 1))
         if not len(words.starts):
             return counts
-        # A window begins with the first word at or behind each multiple of the window length.
-        docs = words.documents()
-        block = (words.starts - offsets[docs]) // WINDOW_BYTES
-        first = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(docs, prepend=-1) != 0))
-        starts, owners = words.starts[first], docs[first]
-        ends = np.minimum(np.append(starts[1:], len(data)), offsets[owners + 1])
-        segments = np.stack([starts, ends - starts], axis=1).astype("<u8")
-        windows = zstandard.BufferWithSegments(data.tobytes(), segments.tobytes())
-        sizes = []
+        codes, distinct = pd.factorize(hash_words(words))
+        sample = np.empty(len(distinct), np.int64)
+        sample[codes[::-1]] = np.arange(len(codes))[::-1]
+        whole = data.tobytes()
+        windows = [b"%b %b %b" % (MARK, whole[a:b], TAIL) for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
+        sizes = np.fromiter(map(len, windows), np.int64, len(windows))
+        segments = np.stack([np.cumsum(sizes) - sizes, sizes], axis=1).astype("<u8")
+        windows = zstandard.BufferWithSegments(b"".join(windows), segments.tobytes())
+        packed = []
         for content in (self.ordinary, self.toxic):
             parameters = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=WINDOW_BYTES, dict_size=len(content), min_match=3, write_content_size=0, write_checksum=0, write_dict_id=0
+                LEVEL, source_size=64, dict_size=len(content), write_content_size=0, write_checksum=0, write_dict_id=0
             )
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            packed = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).multi_compress_to_buffer(windows, threads=1)
-            sizes.append(np.fromiter(map(len, packed), np.int64, len(packed)))
-        gain = np.clip(sizes[0] - sizes[1], LOWEST, HIGHEST) - LOWEST
-        np.add.at(counts, (owners, gain), 1)
+            dictionary = zstandard.ZstdCompressionDict(MARK + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            out = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).multi_compress_to_buffer(windows, threads=1)
+            packed.append(np.fromiter(map(len, out), np.int64, len(out)))
+        gain = np.clip(packed[0] - packed[1], LOWEST, HIGHEST) - LOWEST
+        np.add.at(counts, (words.documents(), gain[codes]), 1)
         return counts
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -137,11 +143,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     typical, frequent = typical_words(known)
 
     place = F.pmod(F.xxhash64("id"), F.length("text")).cast("int") + 1
-    windows = known.where("toxic = 0 AND length(text) > 0").orderBy(F.xxhash64("id"), "id").limit(ORDINARY_WINDOWS)
-    windows = [r.window for r in windows.select(F.lower(F.substring("text", place, F.lit(WINDOW_BYTES))).alias("window")).collect()]
-    base = " ".join(windows) + " "
+    excerpts = known.where("toxic = 0 AND length(text) > 0").orderBy(F.xxhash64("id"), "id").limit(ORDINARY_EXCERPTS)
+    excerpts = [r.excerpt for r in excerpts.select(F.lower(F.substring("text", place, F.lit(EXCERPT_CHARS))).alias("excerpt")).collect()]
+    base = " ".join(excerpts) + " "
     # The most typical words come last: what is nearest to the window is cheapest to refer to.
-    model = ToxicityModel(*((base + " ".join(reversed(w)) + " ").encode() for w in (frequent, typical)), np.zeros(0))
+    ordinary = base + " ".join(reversed(frequent)) + " "
+    model = ToxicityModel(ordinary.encode(), (ordinary + " ".join(reversed(typical)) + " ").encode(), np.zeros(0))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
