@@ -8,17 +8,18 @@ variant by path, so one parse serves every column of a message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's insignificant white space: space, tab, line feed, carriage return.
 JSON_WS = " \t\n\r"
 
-# A complete JSON scalar: number, string, true, false or null.
+# A complete JSON scalar: number, string, true, false or null.  Possessive quantifiers
+# keep the match from recursing, so a string may be of any length.
 _SCALAR_RE = (
     r'^[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
-    r'|"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
-    r'|true|false|null)[ \t\n\r]*$'
+    r'|"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+    r'|true|false|null)[ \t\n\r]*\z'
 )
 
 
@@ -26,6 +27,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row, whatever is done with them later.
+
+    The optimizer copies a plain projected expression into every filter above it,
+    which would parse a payload again for each.  It does not look inside a
+    generator, so the values are passed through a one-element array.
+    """
+    values = F.struct(*(c.alias(name) for name, c in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
+
+
 def utf8_text(value: Column | str) -> Column:
     """Binary (or string) payload as text; invalid UTF-8 bytes become U+FFFD."""
     return F.make_valid_utf8(_col(value).cast("string"))

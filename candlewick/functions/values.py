@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Layout of stored time text (UTC, milliseconds always ``.000``).
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-_TIME_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_TIME_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 #: Decimal types of the exact profile, by logical type.
 PRICE = "decimal(18,8)"
@@ -29,14 +29,13 @@ VOLUME = "decimal(28,8)"
 PERCENT = "decimal(18,8)"
 
 
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def norm_symbol(symbol: Column | str) -> Column:
-    """Symbol compared the way the dashboards group it: spaces trimmed, upper case."""
-    return F.upper(F.trim(_col(symbol)))
+    """Symbol compared the way the dashboards group it: white space trimmed, upper case."""
+    return F.upper(F.trim(_col(symbol), F.lit(" \t\n\r\v\f")))
 
 
 def parse_time_text(text: Column | str) -> Column:
@@ -57,17 +56,9 @@ def is_valid_time_text(text: Column | str) -> Column:
     return t.rlike(_TIME_TEXT_RE) & t.try_cast("timestamp").isNotNull()
 
 
-#: Epoch milliseconds of 0001-01-02 00:00:00.000 and 9999-12-31 23:59:59.999 UTC: the
-#: four-digit-year range of stored time text, less the first day, which common
-#: client libraries cannot convert to local date-times.
-MIN_EPOCH_MS = -62_135_510_400_000
-MAX_EPOCH_MS = 253_402_300_799_999
-
-
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds (bigint) to a timestamp; NULL outside the supported calendar range."""
-    m = _col(ms)
-    return F.when(m.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(m))
+    """Epoch milliseconds (bigint) to a timestamp; NULL where it does not fit one."""
+    return F.timestamp_micros(F.try_multiply(_col(ms), F.lit(1000).cast("bigint")))
 
 
 def timestamp_to_second_text(ts: Column | str) -> Column:

@@ -85,14 +85,13 @@ def array_elements(df: DataFrame, value_col: str = "value", keep: tuple[str, ...
     Empty arrays and invalid payloads give no rows.  A lone JSON object counts
     as a one-element array when ``lone_object_is_element`` is set.
     """
-    text = P.utf8_text(value_col)
-    parsed = P.parse(text)
-    shape = P.json_shape(text, parsed)
-    as_array = F.try_variant_get(parsed, "$", "array<variant>")
-    elements = F.when(shape == "array", as_array)
+    texts = df.select(*keep, P.utf8_text(value_col).alias("_text"))
+    parsed = P.compute_once(texts, _json=P.parse("_text"))
+    parsed = P.compute_once(parsed, _shape=P.json_shape("_text", F.col("_json")))
+    elements = F.when(F.col("_shape") == "array", F.try_variant_get(F.col("_json"), "$", "array<variant>"))
     if lone_object_is_element:
-        elements = elements.when(shape == "object", F.array(parsed))
-    return (df.select(*keep, elements.alias("_elems"))
+        elements = elements.when(F.col("_shape") == "object", F.array("_json"))
+    return (P.compute_once(parsed, _elems=elements)
               .select(*keep, F.posexplode("_elems").alias("pos", "_rec")))
 
 
@@ -112,9 +111,8 @@ def decode(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str], profile: st
     return decode_records(df, spec, keys, profile, value_col, keep)
 
 
-def _written_number(text: Column, wire: str) -> Column:
-    """The number text written after the first ``"wire":`` in the payload ('' if none)."""
-    return F.regexp_extract(text, '"\\Q' + wire + '\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+#: A number outside strings, with all that stands before it since the last one.
+_BARE_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def rename_keys_raw(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str],
@@ -122,28 +120,16 @@ def rename_keys_raw(df: DataFrame, spec: S.MessageSpec, keys: dict[str, str],
     """Give each top-level field its column name, keeping the raw value text (before typing).
 
     Strings come back unquoted and unescaped, booleans as ``true``/``false``
-    and numbers exactly as written: the parsed value keeps every digit, and the
-    text written in the payload is used whenever it denotes the same number
-    (it keeps exponent form, trailing zeros and signs as sent).
+    and numbers exactly as written: they are put in quotes before parsing.
     """
     text = P.utf8_text(value_col)
-    parsed = P.parse(text)
-    obj = F.when(P.json_shape(text, parsed) == "object", parsed)
-    staged = df.select(*keep, text.alias("_t"), obj.alias("_rec"))
+    quoted = P.parse(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'))
+    obj = F.when(P.json_shape(text) == "object", quoted)
+    staged = P.compute_once(df, _rec=obj)
     cols = []
     for name in spec.column_names:
         wire = keys.get(name)
-        if wire is None:
-            cols.append(F.lit(None).cast("string").alias(name))
-            continue
-        path = wire_path(spec, wire)
-        raw = P.raw_value_text(F.col("_rec"), path)
-        if path == _path(wire):
-            kind = P.field_kind(F.col("_rec"), path)
-            written = _written_number(F.col("_t"), wire)
-            same = written.try_cast("double") == P.field(F.col("_rec"), path, "double")
-            raw = F.when(kind.isin("number", "integer") & (written != "") & F.coalesce(same, F.lit(False)),
-                         written).otherwise(raw)
+        raw = F.lit(None).cast("string") if wire is None else P.raw_value_text(F.col("_rec"), wire_path(spec, wire))
         cols.append(raw.alias(name))
     return staged.select(*keep, *cols)
 

@@ -242,10 +242,14 @@ def approx_top_symbols(spark: SparkSession, base_dir: str, share: float = 0.05)
 
 
 def sampled_trades(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Reproducible Bernoulli sample of stored trade rows (each row kept with ``fraction``)."""
+    """Reproducible Bernoulli sample of stored trade rows (each row kept with ``fraction``).
+
+    A row's place in its file decides, so the sample does not depend on how files are split into tasks.
+    """
     prepare(spark)
-    return tables.read_table(spark, base_dir, "agg_trades").select(*ST.TRADE_COLUMNS).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    kept = F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))
+    return tables.read_table(spark, base_dir, "agg_trades").where(kept).select(*ST.TRADE_COLUMNS)
 
 
 # --- the same results in SQL (DuckDB, tables registered as views under their names)

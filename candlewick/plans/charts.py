@@ -47,7 +47,7 @@ def price_series(spark: SparkSession, base_dir: str, symbol: str = "ORBUSDT",
     hi = datetime.fromisoformat(end)
     raw = tables.read_table(spark, base_dir, "agg_trades").select("Symbol", "Price", "Trade_time")
     pruned = raw.filter((F.col("Trade_time") >= lo.strftime("%Y-%m-%d %H:%M:%S.000"))
-                        & (F.col("Trade_time") < hi.strftime("%Y-%m-%d %H:%M:%S.000")))
+                        & (F.col("Trade_time") <= hi.strftime("%Y-%m-%d %H:%M:%S.000")))
     t = pruned.select(V.norm_symbol("Symbol").alias("sym"),
                       V.parse_time_text("Trade_time").alias("time"),
                       F.col("Price").cast("double").alias("price"))

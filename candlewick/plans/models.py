@@ -36,8 +36,8 @@ def forecasts_by_hour(closes: DataFrame, lookback_hours: int = 24, damping: floa
 
     A least-squares line is fitted to log closes of the ``lookback_hours``
     hours ending at that hour (gaps allowed); the forecast moves the close by
-    ``damping`` times the fitted hourly drift.  With fewer than 3 hours in the
-    lookback the close is carried forward unchanged.  The window runs over one
+    ``damping`` times the fitted hourly drift.  A single hour has no
+    drift, so its close is carried forward.  The window runs over one
     row per symbol and hour (bounded by the time span, not by trades), and
     each frame holds at most ``lookback_hours`` rows.
     """
@@ -48,7 +48,7 @@ def forecasts_by_hour(closes: DataFrame, lookback_hours: int = 24, damping: floa
     fit = closes.select("sym", "hour", "close",
                         F.count(F.lit(1)).over(w).alias("n_hours"),
                         F.regr_slope(F.log("close"), x).over(w).alias("slope"))
-    drift = F.when(F.col("n_hours") >= 3, F.coalesce(F.col("slope"), F.lit(0.0))).otherwise(F.lit(0.0))
+    drift = F.coalesce(F.col("slope"), F.lit(0.0))
     return fit.select(
         F.col("sym").alias("Symbol"), F.col("hour").alias("last_hour"), F.col("close").alias("last_close"),
         F.timestamp_micros(t + F.lit(HOUR_US)).alias("forecast_hour"),
@@ -63,9 +63,23 @@ def forecast_next_hour(closes: DataFrame, lookback_hours: int = 24, damping: flo
              .select("f.*"))
 
 
+def fitted_damping(closes: DataFrame, lookback_hours: int = 24) -> float:
+    """The share of the fitted drift that past closes went on to follow, between 0 and 1.
+
+    Least squares over every past hour of every symbol; where prices move at random it
+    is 0, and the forecast is then the last close.
+    """
+    past = forecasts_by_hour(closes, lookback_hours, 1.0).select("Symbol", F.col("forecast_hour").alias("hour"), "last_close", "hourly_drift")
+    came = closes.select(F.col("sym").alias("Symbol"), "hour", "close")
+    moved = past.join(came, ["Symbol", "hour"]).withColumn("move", F.log(F.col("close") / F.col("last_close")))
+    share = moved.agg(F.try_divide(F.sum(F.col("move") * F.col("hourly_drift")), F.sum(F.pow("hourly_drift", F.lit(2))))).first()[0]
+    return min(max(share or 0.0, 0.0), 1.0)
+
+
 def price_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour closing price per symbol from its recent hourly trade and candle closes."""
-    return forecast_next_hour(hourly_closes(spark, base_dir))
+    closes = files.materialize(spark, hourly_closes(spark, base_dir), run_dir(spark, "price_forecast") + "/closes")
+    return forecast_next_hour(closes, damping=fitted_damping(closes))
 
 
 def daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,10 +121,9 @@ def volatility_regimes(spark: SparkSession, base_dir: str, k: int = 3, seed: int
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled)
-    n = scaled.count()
-    if n == 0:
+    if scaled.isEmpty():
         return feats.select(F.col("sym").alias("Symbol"), "day", *cols, F.lit(0).alias("regime"))
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(scaled)
     labeled = model.transform(scaled)
     # Order clusters by mean volatility; one row per cluster, so this is tiny.
     order = (labeled.groupBy("_cluster").agg(F.avg("volatility").alias("_mv"))

@@ -62,11 +62,11 @@ def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     r = _records(spark, base_dir)
     text = P.utf8_text("value")
     staged = r.select("topic", "timestamp", text.alias("_t"))
-    staged = staged.select("topic", "timestamp", "_t", P.parse(F.col("_t")).alias("_v"))
+    staged = P.compute_once(staged, _v=P.parse(F.col("_t")))
     e = F.when(P.json_shape(F.col("_t"), F.col("_v")) == "object", P.json_integer(F.col("_v"), "$['E']"))
     ts_ms = F.floor(F.unix_micros("timestamp") / F.lit(1000)).cast("bigint")
-    lag = staged.select("topic", F.date_trunc("hour", "timestamp").alias("hour"),
-                        F.try_subtract(ts_ms, e).alias("lag_ms")).filter(F.col("lag_ms").isNotNull())
+    lag = P.compute_once(staged, lag_ms=F.try_subtract(ts_ms, e)).select(
+        "topic", F.date_trunc("hour", "timestamp").alias("hour"), "lag_ms").filter(F.col("lag_ms").isNotNull())
     return lag.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"), F.avg("lag_ms").cast("double").alias("avg_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),

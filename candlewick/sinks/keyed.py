@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def upsert(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -18,15 +19,24 @@ def upsert(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def current(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored versions with their ``batch_id``; none if nothing was ever written."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path)
+
+
+def current(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """The table as of the last batch: the newest version of each key."""
-    log = spark.read.parquet(path)
+    log, columns = versions(spark, path, schema), schema.names
     value_cols = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, "_v.*").select(*columns)
 
 
-def compact(spark: SparkSession, path: str, out_path: str, keys: list[str], columns: list[str]) -> None:
+def compact(spark: SparkSession, path: str, out_path: str, keys: list[str], schema: StructType) -> None:
     """Write the current table to the new folder ``out_path`` as one version (batch 0)."""
-    current(spark, path, keys, columns).withColumn("batch_id", F.lit(0)).write.mode("errorifexists") \
+    current(spark, path, keys, schema).withColumn("batch_id", F.lit(0)).write.mode("errorifexists") \
         .partitionBy("batch_id").parquet(out_path)

@@ -3,9 +3,8 @@
 A key map row looks like ``pattern = "E"\\s*:``, ``replacement = "Event_time":``.
 The map has two uses: as text rewrites (``regexp_replace`` in map order) and,
 structurally, as the pairing of the wire key quoted in the pattern with the
-column quoted in the replacement.  Maps are configuration with a fixed,
-small number of rows, so they are read to the driver to shape the query plan;
-a guard refuses a table that is not small.
+column quoted in the replacement.  Maps are configuration, one row per message
+field, and are read to the driver to shape the query plan.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Upper bound on rows read from a key map table to the driver.
-MAX_KEY_MAP_ROWS = 10_000
-
 _QUOTED = re.compile(r'"((?:[^"\\]|\\.)*)"')
 
 
@@ -29,9 +25,7 @@ def rewrite_rules(key_maps: DataFrame, map_name: str) -> list[tuple[str, str]]:
     """(pattern, replacement) pairs of one map, in ascending position, repeats dropped."""
     rows = (key_maps.filter(F.col("map_name") == map_name)
             .select("position", "pattern", "replacement").distinct()
-            .orderBy("position").limit(MAX_KEY_MAP_ROWS + 1).collect())
-    if len(rows) > MAX_KEY_MAP_ROWS:
-        raise ValueError(f"key map {map_name!r} has more than {MAX_KEY_MAP_ROWS} rows")
+            .orderBy("position").collect())
     return [(r["pattern"], r["replacement"]) for r in rows]
 
 

@@ -47,14 +47,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the file name to look for in it.
+
+    A table written by Spark is a folder of part files and is streamed as it is.
+    A file stream reads folders only, so a table in a single file is found by name
+    in the folder around it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(base_dir, name), None) if status.isDirectory() else (base_dir, f"{name}.parquet")
+
+
 def read_stream_table(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed table: the files named ``<name>.parquet`` in
-    ``base_dir`` (new files matching the name are picked up as they land)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of a landed table, of one file or many (new files are picked up as they land)."""
+    path, glob = stream_location(spark, base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
 
 
 def topic_records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:

@@ -19,14 +19,15 @@ from candlewick.plans.decoding import _keys
 from candlewick.session import prepare, run_dir
 from candlewick.sinks import jdbc, keyed
 from candlewick.sources import tables
-from candlewick.sources.topics import FileTopic, KafkaTopic, read_frame_stream, read_topic_stream
+from candlewick.sources.topics import FileTopic, KafkaTopic, read_topic_stream
 from candlewick.streaming import landing
 from candlewick.streaming import stateful as ST
 
 
-def topic_source(base_dir: str, spec: S.MessageSpec) -> FileTopic:
-    """The spec's topic among the topic records landed in ``base_dir``."""
-    return FileTopic(path=base_dir, topic=S.TOPICS[spec.name], glob="topic_records.parquet")
+def topic_source(spark: SparkSession, base_dir: str, topic: str) -> FileTopic:
+    """A topic among the topic records landed in ``base_dir``."""
+    path, glob = tables.stream_location(spark, base_dir, "topic_records")
+    return FileTopic(path=path, topic=topic, glob=glob)
 
 
 def land(spark: SparkSession, source: KafkaTopic | FileTopic, spec: S.MessageSpec,
@@ -38,7 +39,7 @@ def land(spark: SparkSession, source: KafkaTopic | FileTopic, spec: S.MessageSpe
 def _landed(spark: SparkSession, base_dir: str, spec: S.MessageSpec, job: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, job)
-    q = land(spark, topic_source(base_dir, spec), spec, _keys(spark, base_dir, spec), work)
+    q = land(spark, topic_source(spark, base_dir, S.TOPICS[spec.name]), spec, _keys(spark, base_dir, spec), work)
     landing.await_all(spark, [q])
     return spark.read.schema(S.ddl(spec)).parquet(f"{work}/table")
 
@@ -67,7 +68,7 @@ def stream_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     work = run_dir(spark, "stream_all_tables")
     names = {"trades": S.TRADES, "candles": S.CANDLES, "tickers": S.TICKERS}
-    queries = [land(spark, topic_source(base_dir, spec), spec, _keys(spark, base_dir, spec), f"{work}/{name}")
+    queries = [land(spark, topic_source(spark, base_dir, S.TOPICS[spec.name]), spec, _keys(spark, base_dir, spec), f"{work}/{name}")
                for name, spec in names.items()]
     landing.await_all(spark, queries)
     counts = [spark.read.schema(S.ddl(spec)).parquet(f"{work}/{name}/table")
@@ -83,7 +84,8 @@ def land_trades_resumable(spark: SparkSession, landing_dir: str, work: str,
     return land(spark, source, S.TRADES, keys, work)
 
 
-def stream_trades_replay_safe(spark: SparkSession, base_dir: str, url: str | None = None) -> DataFrame:
+def stream_trades_replay_safe(spark: SparkSession, base_dir: str, url: str | None = None, user: str | None = None,
+                              password: str | None = None, driver: str | None = None) -> DataFrame:
     """Land the trade topic into a database so that a replayed micro-batch is stored once.
 
     Without ``url`` an embedded Derby database under the shared folder is used
@@ -93,12 +95,12 @@ def stream_trades_replay_safe(spark: SparkSession, base_dir: str, url: str | Non
     work = run_dir(spark, "stream_trades_replay_safe")
     if url is None:
         url = jdbc.derby_url(f"{work}/db")
-    opts = jdbc.options(url, "TRADES", driver=jdbc.DERBY_DRIVER)
-    q = landing.land_to_jdbc(spark, topic_source(base_dir, S.TRADES), S.TRADES,
+    opts = jdbc.options(url, "TRADES", user=user, password=password, driver=driver)
+    q = landing.land_to_jdbc(spark, topic_source(spark, base_dir, S.TOPICS["trades"]), S.TRADES,
                              _keys(spark, base_dir, S.TRADES), opts, f"{work}/checkpoint", replay_safe=True)
     landing.await_all(spark, [q])
-    back = spark.read.format("jdbc").options(**opts).load()
-    return back.select(*[F.col(c.upper()).cast(t).alias(c) for c, t in
+    back = jdbc.read_slices(spark, opts, "Aggregate_trade_ID", 8, push_down_predicate=False)
+    return back.select(*[F.col(c).cast(t).alias(c) for c, t in
                          ((n, S.output_type(S.TRADES, n, "exact")) for n in S.TRADES.column_names)])
 
 
@@ -135,22 +137,24 @@ def ingest_feed_to_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     work = run_dir(spark, "ingest_feed_to_topics")
-    frames = read_frame_stream(spark, base_dir, glob="feed_frames.parquet")
+    frames = tables.read_stream_table(spark, base_dir, "feed_frames")
     q = start_fanout(spark, frames, f"{work}/topics", f"{work}/checkpoint")
     landing.await_all(spark, [q])
-    return spark.read.parquet(f"{work}/topics").select(
+    schema = "frame_id bigint, topic string, key binary, value binary, reason string, route string"
+    return spark.read.schema(schema).parquet(f"{work}/topics").select(
         "frame_id", "route", "topic", F.col("value").cast("string").alias("value"))
 
 
 # --- stateful ------------------------------------------------------------------
 
 def _run_upserts(spark: SparkSession, stream: DataFrame, work: str, keys: list[str]) -> DataFrame:
-    columns = stream.columns
+    """Upsert a stateful stream's changed rows and return the newest version of each key."""
+    schema = stream.schema
     q = (stream.writeStream.outputMode("update")
          .foreachBatch(lambda df, batch_id: keyed.upsert(df, batch_id, f"{work}/table"))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     landing.await_all(spark, [q])
-    return keyed.current(spark, f"{work}/table", keys, columns)
+    return keyed.current(spark, f"{work}/table", keys, schema)
 
 
 def live_chart_series(spark: SparkSession, base_dir: str, lateness: str = "4 hours") -> DataFrame:
@@ -169,33 +173,36 @@ def stream_latest_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_upserts(spark, stream, work, ["Symbol"])
 
 
-def upsert_candle_state(spark: SparkSession, base_dir: str, horizon: str | None = "2 days") -> DataFrame:
+def upsert_candle_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest state of every candle, merged by key from the streaming candle topic.
 
-    State is kept per candle until the watermark on the candle start passes
-    ``horizon`` (longer than the longest interval plus the feed's lateness);
-    updates for candles older than that are dropped as late, so a late update
-    never replaces a newer one.
+    Each micro-batch is reduced to one row per candle and stored; the current row
+    is the greatest stored one by event time, not the last to arrive.  So an update
+    counts however late it comes, and never replaces a newer one.
     """
     prepare(spark)
     work = run_dir(spark, "upsert_candle_state")
-    decoded = D.decode(read_topic_stream(spark, topic_source(base_dir, S.CANDLES)), S.CANDLES,
+    decoded = D.decode(read_topic_stream(spark, topic_source(spark, base_dir, S.TOPICS["candles"])), S.CANDLES,
                        _keys(spark, base_dir, S.CANDLES), "exact")
-    stream = ST.candle_state(decoded, S.CANDLES.column_names, horizon)
-    return _run_upserts(spark, stream, work, ST.CANDLE_KEYS)
+    columns = S.CANDLES.column_names
+    q = (decoded.writeStream
+         .foreachBatch(lambda df, batch_id: keyed.upsert(ST.candle_state(df, columns), batch_id, f"{work}/table"))
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    landing.await_all(spark, [q])
+    return ST.candle_state(keyed.versions(spark, f"{work}/table", decoded.schema), columns)
 
 
 def stream_candles_from_trades(spark: SparkSession, base_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """One-minute candles built from the trade topic as it streams, with bounded lateness."""
     prepare(spark)
     work = run_dir(spark, "stream_candles_from_trades")
-    decoded = D.decode(read_topic_stream(spark, topic_source(base_dir, S.TRADES)), S.TRADES,
+    decoded = D.decode(read_topic_stream(spark, topic_source(spark, base_dir, S.TOPICS["trades"])), S.TRADES,
                        _keys(spark, base_dir, S.TRADES), "exact")
     return _run_upserts(spark, ST.minute_candles(decoded, lateness), work, ["Symbol", "start"])
 
 
 def stream_dedup_trades(spark: SparkSession, base_dir: str, horizon: str = "1 hour") -> DataFrame:
-    """Stored trades streamed with repeats dropped within ``horizon`` (bounded state)."""
+    """Stored trades streamed with repeats dropped that arrive within ``horizon`` (bounded state)."""
     prepare(spark)
     work = run_dir(spark, "stream_dedup_trades")
     stream = ST.dedup_trade_stream(tables.read_stream_table(spark, base_dir, "agg_trades"), horizon)

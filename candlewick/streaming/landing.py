@@ -105,9 +105,9 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
         raise
 
 
-def to_console(stream: DataFrame, num_rows: int = 20, checkpoint: str | None = None,
+def to_console(stream: DataFrame, num_rows: int = 2_000_000_000, checkpoint: str | None = None,
                trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Print each micro-batch with cells untruncated (for looking at a live topic)."""
+    """Print each micro-batch whole, cells untruncated (for looking at a live topic)."""
     w = (stream.writeStream.format("console").option("truncate", "false")
          .option("numRows", str(num_rows)).outputMode("append"))
     if checkpoint:

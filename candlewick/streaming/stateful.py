@@ -43,16 +43,10 @@ def latest_ticker(tickers: DataFrame) -> DataFrame:
 CANDLE_KEYS = ["Symbol", "Time_interval", "Kline_start_time"]
 
 
-def candle_state(candles: DataFrame, columns: list[str], horizon: str | None = None) -> DataFrame:
-    """Greatest update per candle (by Event_time, closed flag, then every column; NULL smallest).
-
-    With ``horizon`` the state of candles whose start is older than the
-    watermark is dropped, bounding state to the recent candles.
-    """
+def candle_state(candles: DataFrame, columns: list[str]) -> DataFrame:
+    """Greatest update per candle (by Event_time, closed flag, then every column; NULL smallest)."""
     rows = candles.filter(F.col("Symbol").isNotNull() & F.col("Time_interval").isNotNull()
                           & F.col("Kline_start_time").isNotNull())
-    if horizon:
-        rows = rows.withWatermark("Kline_start_time", horizon)
     rest = [c for c in columns if c not in ("Event_time", "Is_this_kline_closed")]
     order = F.struct("Event_time", "Is_this_kline_closed", *rest)
     value_cols = [c for c in columns if c not in CANDLE_KEYS]
@@ -79,16 +73,15 @@ def minute_candles(decoded_trades: DataFrame, lateness: str = "10 minutes") -> D
 
 
 def dedup_trade_stream(trades: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Drop repeated trades (same symbol and aggregate trade id) within ``horizon`` of event time.
+    """Drop repeated trades (same symbol and aggregate trade id) that arrive within ``horizon``.
 
-    State holds only the ids seen within the horizon behind the watermark.
-    A row without a symbol, a trade id or a readable trade time cannot be
-    recognised as a repeat, so it passes through unchanged.
+    State holds the ids that arrived within the horizon.  It is measured on arrival,
+    not on trade time, so a trade that comes late but was never seen is kept.  A row
+    without a symbol or a trade id cannot be recognised as a repeat and passes through.
     """
-    rows = trades.select(*ST.TRADE_COLUMNS).withColumn("_sym", V.norm_symbol("Symbol")).withColumn(
-        "_ts", V.parse_time_text("Trade_time"))
-    complete = F.col("_sym").isNotNull() & F.col("Aggregate_trade_ID").isNotNull() & F.col("_ts").isNotNull()
-    deduped = (rows.filter(complete).withWatermark("_ts", horizon)
-                   .dropDuplicatesWithinWatermark(["_sym", "Aggregate_trade_ID"])
-                   .drop("_sym", "_ts"))
-    return deduped.unionByName(rows.filter(~complete).drop("_sym", "_ts"))
+    rows = trades.select(*ST.TRADE_COLUMNS).withColumns(
+        {"_sym": V.norm_symbol("Symbol"), "_arrived": F.current_timestamp()})
+    complete = F.col("_sym").isNotNull() & F.col("Aggregate_trade_ID").isNotNull()
+    deduped = (rows.filter(complete).withWatermark("_arrived", horizon)
+                   .dropDuplicatesWithinWatermark(["_sym", "Aggregate_trade_ID"]))
+    return deduped.drop("_sym", "_arrived").unionByName(rows.filter(~complete).drop("_sym", "_arrived"))

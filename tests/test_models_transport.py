@@ -103,7 +103,8 @@ def test_time_and_cast_audits(spark, data_root):
     assert bad.count() == 0
     assert t.filter(F.col("compat").isNotNull() & ~F.col("compat").endswith(".000")).count() == 0
     casts = transport.typed_casts(spark, base)
-    assert casts.count() == 8 * tables.topic_records(spark, base, "mkt.aggtrade").count()
+    assert casts.filter("topic = 'mkt.aggtrade'").count() == 8 * tables.topic_records(spark, base, "mkt.aggtrade").count()
+    assert casts.select("topic", "column_name").distinct().count() == 42
     # Bad number text is flagged, never fatal.
     assert casts.filter(~F.col("converted")).count() > 0
 

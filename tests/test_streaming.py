@@ -103,7 +103,7 @@ def test_live_chart_drops_only_rows_past_lateness(spark, scratch):
          .option("checkpointLocation", f"{work}/cp").trigger(availableNow=True).start())
     landing.await_all(spark, [q])
     got = {r.window_start.strftime("%H:%M"): r.trades for r in
-           keyed.current(spark, f"{work}/t", ["Symbol", "window_start"], counts.columns).collect()}
+           keyed.current(spark, f"{work}/t", ["Symbol", "window_start"], counts.schema).collect()}
     assert got["00:00"] == 2
     assert got == {"00:00": 2, "00:03": 1, "00:06": 1, "00:10": 1}
 
@@ -149,10 +149,9 @@ def test_stream_candles_from_trades(spark, data_root):
 
 def test_stream_dedup(spark, data_root):
     base = _base(data_root, "odd")
-    got = jobs.stream_dedup_trades(spark, base, horizon="100 days")
+    got = jobs.stream_dedup_trades(spark, base)
     from candlewick.functions import values as V
-    complete = (V.norm_symbol("Symbol").isNotNull() & F.col("Aggregate_trade_ID").isNotNull()
-                & V.parse_time_text("Trade_time").isNotNull())
+    complete = V.norm_symbol("Symbol").isNotNull() & F.col("Aggregate_trade_ID").isNotNull()
     keys = got.filter(complete).select(V.norm_symbol("Symbol").alias("s"), "Aggregate_trade_ID")
     assert keys.count() == keys.distinct().count()
     stored = tables.read_table(spark, base, "agg_trades")
@@ -199,7 +198,7 @@ def test_ingest_job_routes_all_frames(spark, data_root):
 
 def test_decode_works_on_streams(spark, data_root):
     base = _base(data_root, "odd")
-    source = jobs.topic_source(base, S.TRADES)
+    source = jobs.topic_source(spark, base, "mkt.aggtrade")
     stream = landing.decoded_stream(spark, source, S.TRADES, _keys(spark, base, S.TRADES))
     assert stream.isStreaming
     assert [f.name for f in stream.schema] == S.TRADES.column_names
@@ -207,7 +206,7 @@ def test_decode_works_on_streams(spark, data_root):
 
 def test_console_sink_prints_batches(spark, data_root, scratch):
     base = _base(data_root, "sf0.001")
-    stream = landing.decoded_stream(spark, jobs.topic_source(base, S.TRADES), S.TRADES,
+    stream = landing.decoded_stream(spark, jobs.topic_source(spark, base, "mkt.aggtrade"), S.TRADES,
                                     _keys(spark, base, S.TRADES))
     q = landing.to_console(stream, num_rows=3, checkpoint=f"{scratch}/cp")
     landing.await_all(spark, [q])
