@@ -75,7 +75,7 @@ SPELLINGS = [
 
 def canonical(text: Column) -> Column:
     """Lower case, no copyright lines, one spelling, and single spaces for all that is no letter or digit."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright|\(c\)|©)[^\n]*+[0-9]{4}[^\n]*+$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright|\(c\)|©)[^\n]*?[0-9]{4}[^\n]*+$", " ")
     for pattern, replacement in SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
