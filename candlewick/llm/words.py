@@ -141,7 +141,7 @@ def runs_within(words: Words, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) + width <= last)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about most_bytes of text, or one longer text."""
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
