@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators import decode as D
 from candlewick.operators import routing as R
 from candlewick.operators import specs as S
+from candlewick.plans.charts import TIME_FMT
 from candlewick.plans.decoding import _keys
 from candlewick.session import prepare, run_dir
 from candlewick.sinks import jdbc, keyed
+from candlewick.sinks import topics as topic_sink
 from candlewick.sources import tables
 from candlewick.sources.topics import FileTopic, KafkaTopic, read_topic_stream
 from candlewick.streaming import landing
@@ -129,6 +131,15 @@ def start_fanout(spark: SparkSession, frames: DataFrame, out_path: str, checkpoi
     return trigger.apply(w).start()
 
 
+def start_kafka_fanout(frames: DataFrame, bootstrap_servers: str, checkpoint: str, trigger: landing.Trigger = landing.Trigger(),
+                       extra: dict[str, str] | None = None) -> StreamingQuery:
+    """Publish every routed frame of a stream unchanged to its Kafka topic (at least once)."""
+    routed = fanout_records(frames).where("route <> 'unrouted'").select("key", "value", "topic")
+    w = (routed.writeStream.format("kafka").options(**topic_sink.kafka_options(bootstrap_servers, extra=extra))
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    return trigger.apply(w).start()
+
+
 def ingest_feed_to_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route the raw feed as a stream and publish each frame unchanged to its topic.
 
@@ -145,6 +156,46 @@ def ingest_feed_to_topics(spark: SparkSession, base_dir: str) -> DataFrame:
         "frame_id", "route", "topic", F.col("value").cast("string").alias("value"))
 
 
+#: Database table of each message kind, and the column its parallel reads are split on.
+DATABASE_TABLES = {"trades": (S.TRADES, "Aggregate_trade_ID", "Price"), "candles": (S.CANDLES, "First_trade_ID", "Close_price"),
+                   "tickers": (S.TICKERS, "First_trade_ID", "Last_price")}
+
+
+def feed_to_database(spark: SparkSession, base_dir: str, kafka_servers: str | None = None, url: str | None = None,
+                     user: str | None = None, password: str | None = None, driver: str | None = None,
+                     work: str | None = None) -> DataFrame:
+    """The whole chain: the raw feed published to its topics, the topics stored in three database tables.
+
+    Reports per table and symbol how many rows the database holds, their first and last
+    event and their price range.  Without ``kafka_servers`` topics are files in the working
+    folder; without ``url`` an embedded Derby database is used, for local runs only.
+    A run resumes where the last one in the same ``work`` folder stopped.
+    """
+    prepare(spark)
+    work = work or run_dir(spark, "feed_to_database")
+    frames = tables.read_stream_table(spark, base_dir, "feed_frames")
+    published = (start_kafka_fanout(frames, kafka_servers, f"{work}/published") if kafka_servers
+                 else start_fanout(spark, frames, f"{work}/topics", f"{work}/published"))
+    landing.await_all(spark, [published])
+
+    url = url or jdbc.derby_url(f"{work}/db")
+    opts = {name: jdbc.options(url, name.upper(), user=user, password=password, driver=driver) for name in DATABASE_TABLES}
+    landings = []
+    for name, (spec, _, _) in DATABASE_TABLES.items():
+        topic = S.TOPICS[name]
+        source = KafkaTopic(kafka_servers, topic) if kafka_servers else FileTopic(path=f"{work}/topics", topic=topic)
+        landings.append(landing.land_to_jdbc(spark, source, spec, _keys(spark, base_dir, spec), opts[name], f"{work}/stored_{name}", "compat", replay_safe=True))
+    landing.await_all(spark, landings)
+
+    reports = []
+    for name, (_, split_on, price) in DATABASE_TABLES.items():
+        stored = jdbc.read_slices(spark, opts[name], split_on, 8, push_down_predicate=False)
+        reports.append(stored.groupBy(F.lit(name).alias("table_name"), "Symbol").agg(
+            F.count(F.lit(1)).alias("rows"), F.min("Event_time").alias("first_event"), F.max("Event_time").alias("last_event"),
+            F.min(F.col(price).cast("double")).alias("low"), F.max(F.col(price).cast("double")).alias("high")))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 # --- stateful ------------------------------------------------------------------
 
 def _run_upserts(spark: SparkSession, stream: DataFrame, work: str, keys: list[str]) -> DataFrame:
@@ -211,3 +262,25 @@ def stream_dedup_trades(spark: SparkSession, base_dir: str, horizon: str = "1 ho
          .trigger(availableNow=True).start())
     landing.await_all(spark, [q])
     return spark.read.schema(tables.AGG_TRADES_SCHEMA).parquet(f"{work}/table")
+
+
+def stream_price_alerts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Alerts for symbols whose price swung five percent within an hour, each stored once.
+
+    A run resumes where the last one in the same ``work`` folder stopped.
+    """
+    prepare(spark)
+    work = work or run_dir(spark, "stream_price_alerts")
+    alerts = ST.price_alerts(tables.read_stream_table(spark, base_dir, "agg_trades"))
+    q = (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
+         .option("checkpointLocation", f"{work}/checkpoint").outputMode("append").trigger(availableNow=True).start())
+    landing.await_all(spark, [q])
+    return spark.read.schema(ST.ALERT_SCHEMA).parquet(f"{work}/alerts")
+
+
+#: Symbols and hours with a price swing of five percent (DuckDB, tables registered as views under their names).
+PRICE_SWING_HOURS_SQL = f"""
+WITH t AS (SELECT upper(trim(Symbol)) AS sym, date_trunc('hour', try_strptime(Trade_time, '{TIME_FMT}')) AS hour, Price::DOUBLE AS p FROM agg_trades)
+SELECT sym AS Symbol, hour FROM t WHERE sym IS NOT NULL AND hour IS NOT NULL AND p > 0
+GROUP BY 1, 2 HAVING max(p) >= 1.05 * min(p)
+"""

@@ -102,6 +102,7 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+        spark.streams.resetTerminated()  # later waits must not report these failures again
         raise
 
 

@@ -10,8 +10,12 @@ version of each key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlewick.functions import values as V
 from candlewick.operators import stored as ST
@@ -85,3 +89,40 @@ def dedup_trade_stream(trades: DataFrame, horizon: str = "1 hour") -> DataFrame:
     deduped = (rows.filter(complete).withWatermark("_arrived", horizon)
                    .dropDuplicatesWithinWatermark(["_sym", "Aggregate_trade_ID"]))
     return deduped.drop("_sym", "_arrived").unionByName(rows.filter(~complete).drop("_sym", "_arrived"))
+
+
+ALERT_SCHEMA = "Symbol string, hour timestamp, low double, high double"
+
+
+def _batch_ranges(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield rows.groupby(["Symbol", "hour"], as_index=False).agg(low=("price", "min"), high=("price", "max"))
+
+
+def price_alerts(trades: DataFrame, swing: float = 1.05) -> DataFrame:
+    """One row per symbol and hour, sent in the batch in which its highest price reaches ``swing`` times the lowest.
+
+    State is the price range of every symbol and hour seen and whether its alert was sent,
+    the hours of a day side by side.  It is never dropped, so late rows count.  Rows are
+    reduced to ranges before they are dealt out, which keeps a symbol with most of the
+    trades light.
+    """
+    rows = trades.select(V.norm_symbol("Symbol").alias("Symbol"), F.date_trunc("hour", V.parse_time_text("Trade_time")).alias("hour"),
+                         F.col("Price").cast("double").alias("price")).where("Symbol IS NOT NULL AND hour IS NOT NULL AND price > 0")
+
+    def send(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        lows, highs, sent = map(list, state.get) if state.exists else ([float("inf")] * 24, [0.0] * 24, [False] * 24)
+        alerts = []
+        for hour, ranges in pd.concat(parts).groupby("hour"):
+            n = hour.hour
+            lows[n], highs[n] = min(lows[n], float(ranges["low"].min())), max(highs[n], float(ranges["high"].max()))
+            if not sent[n] and highs[n] >= swing * lows[n]:
+                sent[n] = True
+                alerts.append((key[0], hour, lows[n], highs[n]))
+        state.update((lows, highs, sent))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["Symbol", "hour", "low", "high"])
+
+    ranges = rows.mapInPandas(_batch_ranges, ALERT_SCHEMA).withColumn("day", F.to_date("hour"))
+    return ranges.groupBy("Symbol", "day").applyInPandasWithState(
+        send, ALERT_SCHEMA, "lows array<double>, highs array<double>, sent array<boolean>", "append", GroupStateTimeout.NoTimeout)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from candlewick.plans import analytics, candles, charts, feed, quality, topics
+from candlewick.plans import analytics, candles, charts, feed, history, quality, topics
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
     (candles.candle_gaps, candles.CANDLE_GAPS_SQL),
     (candles.candle_vs_trade_reconcile, candles.CANDLE_TRADE_RECONCILE_SQL),
     (candles.ticker_from_trades, candles.ROLLING_TICKER_FROM_TRADES_SQL),
+    (history.repair_candle_history, history.REPAIRED_CANDLES_SQL),
+    (history.turnover_in_usdt, history.USDT_TURNOVER_SQL),
+    (history.crossover_backtest, history.CROSSOVER_BACKTEST_SQL),
     (analytics.return_volatility, analytics.DAILY_MINUTE_RETURN_VOLATILITY_SQL),
     (analytics.symbol_return_correlation, analytics.HOURLY_RETURN_CORRELATION_SQL),
     (analytics.price_outliers, analytics.MINUTE_MEDIAN_OUTLIERS_SQL),
