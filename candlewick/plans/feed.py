@@ -72,10 +72,13 @@ def late_frame_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Frame texts landed more than once (compared byte for byte)."""
+    """Frame texts landed more than once.
+
+    Texts are told apart by length and SHA-256, so only digests are shuffled.
+    """
     prepare(spark)
-    f = _frames(spark, base_dir)
-    return (f.groupBy("value")
+    f = _frames(spark, base_dir).select("frame_id", "received_at", F.length("value").alias("length"), F.sha2("value", 256).alias("digest"))
+    return (f.groupBy("length", "digest")
              .agg(F.min("frame_id").alias("first_frame_id"), F.count(F.lit(1)).alias("copies"),
                   F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
              .filter(F.col("copies") >= 2)

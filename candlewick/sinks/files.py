@@ -50,16 +50,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers of ``root/v=<n>`` folders, ascending (finished or not)."""
+def versions(spark: SparkSession, root: str, key: str = "v") -> list[int]:
+    """Numbers of the folders ``root/<key>=<n>``, by default those of versions, ascending (finished or not)."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            out.append(int(name[2:]))
+        number = name.removeprefix(f"{key}=")
+        if st.isDirectory() and number != name and number.lstrip("-").isdigit():
+            out.append(int(number))
     return sorted(out)
 
 

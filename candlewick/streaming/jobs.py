@@ -201,8 +201,9 @@ def feed_to_database(spark: SparkSession, base_dir: str, kafka_servers: str | No
 def _run_upserts(spark: SparkSession, stream: DataFrame, work: str, keys: list[str]) -> DataFrame:
     """Upsert a stateful stream's changed rows and return the newest version of each key."""
     schema = stream.schema
+    newest = keyed.newest(keys, schema.names)
     q = (stream.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: keyed.upsert(df, batch_id, f"{work}/table"))
+         .foreachBatch(lambda df, batch_id: keyed.upsert(df, batch_id, f"{work}/table", newest))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     landing.await_all(spark, [q])
     return keyed.current(spark, f"{work}/table", keys, schema)
@@ -236,11 +237,12 @@ def upsert_candle_state(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = D.decode(read_topic_stream(spark, topic_source(spark, base_dir, S.TOPICS["candles"])), S.CANDLES,
                        _keys(spark, base_dir, S.CANDLES), "exact")
     columns = S.CANDLES.column_names
+    greatest = lambda rows: ST.candle_state(rows, columns)
     q = (decoded.writeStream
-         .foreachBatch(lambda df, batch_id: keyed.upsert(ST.candle_state(df, columns), batch_id, f"{work}/table"))
+         .foreachBatch(lambda df, batch_id: keyed.upsert(greatest(df), batch_id, f"{work}/table", greatest))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     landing.await_all(spark, [q])
-    return ST.candle_state(keyed.versions(spark, f"{work}/table", decoded.schema), columns)
+    return greatest(keyed.versions(spark, f"{work}/table", decoded.schema))
 
 
 def stream_candles_from_trades(spark: SparkSession, base_dir: str, lateness: str = "10 minutes") -> DataFrame:
