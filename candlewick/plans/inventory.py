@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions import payload as P
 from candlewick.operators import routing as R
 from candlewick.operators import specs as S
 from candlewick.session import prepare
@@ -19,19 +18,23 @@ def _members(value: Column) -> Column:
     return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
 
 
-def _json_type(value: Column) -> Column:
-    kind = P.field_kind(value, "$")
-    return F.when(kind == "integer", "number").otherwise(kind)
+#: JSON types by the first word of a VARIANT's schema.
+JSON_TYPES = {"STRING": "string", "BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "BOOLEAN": "boolean",
+              "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def _field(path: Column, value: Column) -> Column:
+    # A lookup, since a CASE inside a lambda would work out the schema anew for each branch.
+    names = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
+    return F.struct(path.alias("path"), names[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)].alias("json_type"))
 
 
 def record_fields(record: Column) -> Column:
     """Every field of a record once: path and json_type, with those of nested objects as parent.key."""
-    top = F.transform(_members(record), lambda m: F.struct(m["key"].alias("path"), _json_type(m["value"]).alias("json_type")))
-    nested = F.flatten(F.transform(
-        F.filter(_members(record), lambda m: _members(m["value"]).isNotNull()),
-        lambda m: F.transform(_members(m["value"]), lambda n: F.struct(
-            F.concat(m["key"], F.lit("."), n["key"]).alias("path"), _json_type(n["value"]).alias("json_type")))))
-    return F.array_distinct(F.concat(top, nested))
+    none = F.array().cast("array<struct<path:string,json_type:string>>")
+    nested = lambda m: F.transform(_members(m["value"]), lambda n: _field(F.concat(m["key"], F.lit("."), n["key"]), n["value"]))
+    return F.array_distinct(F.flatten(F.transform(
+        _members(record), lambda m: F.concat(F.array(_field(m["key"], m["value"])), F.coalesce(nested(m), none)))))
 
 
 def mapped_paths(key_maps: DataFrame) -> list[tuple[str, str, str]]:
