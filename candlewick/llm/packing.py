@@ -170,10 +170,10 @@ def default_tokenizer_file() -> str:
 
 def packing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its place and a checksum of its token ids."""
-    return pack_corpus(spark, read_table(prepare(spark), base_dir, "documents"), base_dir)
+    pieces = pack_corpus(spark, read_table(prepare(spark), base_dir, "documents"), base_dir)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack documents with the default tokenizer; ids appear as a checksum."""
-    pieces = pack_documents(docs, default_tokenizer_file())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """Pack documents with the default tokenizer; the result holds the token ids to train from."""
+    return pack_documents(docs, default_tokenizer_file())

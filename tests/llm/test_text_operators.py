@@ -125,6 +125,14 @@ def test_tokens_equal_the_tokenizer_and_pieces_rebuild_documents(docs):
         assert whole == b"".join(i.to_bytes(4, "little") for i in [*plain.encode(text or "", add_special_tokens=False).ids, 0])
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs):
+    rows = packing.pack_corpus(spark, docs, "").collect()
+    assert rows and all(len(r.ids) == 4 * r.length for r in rows)
+    plain = Tokenizer.from_file(packing.default_tokenizer_file())
+    ids = [int.from_bytes(r.ids[k : k + 4], "little") for r in sorted(rows, key=lambda r: r.start) if r.doc_id == 0 for k in range(0, len(r.ids), 4)]
+    assert plain.decode(ids[:-1]) == BASE and ids[-1] == packing.END_ID
+
+
 def test_private_data_and_revealing_terms(spark):
     # Made-up people: a nickname that only ever stands near one address, in different surroundings.
     mail = "ann@mail.example.org"
