@@ -2,14 +2,16 @@
 
 A text is brought into a canonical form in which case, punctuation, copyright lines
 and equivalent spellings do not matter, and its digest is looked up among those of
-known licences. Looked up are a document as a whole, its paragraphs and its lines,
-so a licence file, a file header and a one-line notice are all found, each only if
-the entire stretch is the known text.
+known licences. Looked up are runs of paragraphs as long as a known text, and single
+lines, so a licence file, a file header, a licence inside a longer document and a
+one-line notice are all found, each only if the entire stretch is the known text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.session import prepare
@@ -40,7 +42,7 @@ Unless required by applicable law or agreed to in writing, software distributed
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and limitations under the License."""
 
-#: Known texts: SPDX identifier and wording. Every wording contains "licen" or "permission".
+#: Short notices and texts: SPDX identifier and wording. Every wording contains "licen" or "permi".
 KNOWN_LICENCES = [
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
@@ -59,7 +61,14 @@ KNOWN_LICENCES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
-#: Spellings taken as equal, applied in this order to lower-case text.
+#: Closes the terms of the GNU and Apache licences; what follows is advice that many copies leave out.
+_END = "END OF TERMS AND CONDITIONS"
+#: Between paragraphs stand lines without a letter or digit: blank ones, or bare comment marks.
+_GAP = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+#: A known text is tried where a paragraph begins with its first words.
+OPENING_WORDS = 3
+
+#: Spellings taken as equal, applied in this order to lower-case text in single spaces.
 SPELLINGS = [
     (r"licenc", "licens"),
     (r"sub-licens", "sublicens"),
@@ -70,50 +79,111 @@ SPELLINGS = [
     (r"\bv(?:ersion|\.)? ?(?=[0-9])", "version "),
     (r"\bcopyright owner", "copyright holder"),
     (r"&", " and "),
+    (r"\bneither the names? of .{1,200}? nor the names? of (?:its |any |the )?contributors", "neither name nor contributors"),
 ]
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """All known texts: the short ones and the full texts of the folder licence_texts, named by SPDX identifier.
+
+    Full texts also count without the advice after their terms, and without the head
+    before their preamble, where copies give different addresses.
+    """
+    known = list(KNOWN_LICENCES)
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt").split("__")[0], file.read_text(encoding="utf-8")
+        known.append((licence, text))
+        if _END in text:
+            terms = text[: text.index(_END) + len(_END)]
+            known += [(licence, terms), (licence, terms.removesuffix(_END))]
+            if "Preamble" in text:
+                known += [(licence, part[part.index("Preamble") :]) for part in (text, terms)]
+    return known
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one spelling, and single spaces for all that is no letter or digit."""
+    """Lower case, no copyright lines or list marks, one spelling, and single spaces for all that is no letter or digit."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright|\(c\)|©)[^\n]*?[0-9]{4}[^\n]*+$", " ")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$", " ")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*+[0-9a-z][.)][ \t]", " ")
+    text = F.regexp_replace(text, r"\n[^\p{L}\p{N}\n]*+|\s++", " ")
     for pattern, replacement in SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+def _paragraphs(text: Column) -> Column:
+    return F.filter(F.transform(F.split(text, _GAP), canonical), lambda p: p != "")
+
+
+def _opening(text: Column) -> Column:
+    return F.substring_index(text, " ", OPENING_WORDS)
+
+
 def known_digests(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Digests of the known texts: digest, licence. A table as long as the list it is made from."""
-    known = spark.createDataFrame(licences or KNOWN_LICENCES, "licence string, text string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct()
+    """Known texts as digest, licence, opening (first words) and size (characters), all of the canonical form."""
+    known = spark.createDataFrame(licences or licence_texts(), "licence string, text string")
+    known = known.select("licence", F.array_join(_paragraphs(F.col("text")), " ").alias("text"))
+    return known.select(F.sha2("text", 256).alias("digest"), "licence", _opening(F.col("text")).alias("opening"), F.length("text").alias("size")).distinct()
+
+
+def _mentions(text: Column) -> Column:
+    return F.lower(text).contains("licen") | F.lower(text).contains("permi")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licences whose text a document consists of or holds as a paragraph or line of its own.
+    """Licences whose text a document consists of or holds as paragraphs or a line of its own.
 
     Returns id_col, licences (sorted SPDX identifiers, empty if none), n_notices (different
-    wordings found) and whole (the entire document is a licence text), one row per input row.
-    Null texts are empty. Rows that share an id share their result; rows without an id are
-    left out. Other columns are ignored. known needs digest and licence; wordings in it
-    must contain "licen" or "permission", as only texts that do are taken apart.
+    wordings found, without those inside a longer one) and whole (the entire document is a
+    licence text), one row per input row. Null texts are empty. Rows that share an id share
+    their result; rows without an id are left out. Other columns are ignored. known is a
+    result of known_digests; wordings in it must contain "licen" or "permi", as only texts
+    that do are taken apart.
     """
     spark = docs.sparkSession
     known = known_digests(spark) if known is None else known
+    by_digest = known.groupBy("digest").agg(F.collect_set("licence").alias("names"))
+    sizes: dict[str, set[int]] = {}
+    for row in known.select("opening", "size").distinct().collect():
+        sizes.setdefault(row.opening, set()).add(row.size)
+    tried = F.create_map(*(x for opening, own in sizes.items() for x in (F.lit(opening), F.array(*map(F.lit, sorted(own))))))
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    likely = texts.where(F.lower("text").contains("licen") | F.lower("text").contains("permission"))
-    unit = lambda kind: lambda text: F.struct(text.alias("text"), F.lit(kind).alias("kind"))
-    paragraphs, lines = F.split("text", r"\n[ \t\r]*\n"), F.split("text", r"\n")
-    units = F.concat(
-        F.array(unit("whole")(F.col("text"))),
-        F.when(F.size(paragraphs) > 1, F.transform(paragraphs, unit("part"))).otherwise(F.array().cast("array<struct<text:string,kind:string>>")),
-        F.when(F.size(lines) > 1, F.transform(lines, unit("part"))).otherwise(F.array().cast("array<struct<text:string,kind:string>>")),
-    )
-    stretches = likely.select("id", F.explode(units).alias("unit")).select("id", "unit.*")
-    stretches = stretches.where(F.lower("text").contains("licen") | F.lower("text").contains("permission"))
-    hits = stretches.withColumn("digest", F.sha2(canonical(F.col("text")), 256)).join(F.broadcast(known), "digest")
-    hits = hits.groupBy("id").agg(
+    likely = texts.where(_mentions(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
+    parts = likely.select("id", "row", "text", _paragraphs(F.col("text")).alias("parts"))
+
+    def runs(place: Column) -> Column:
+        """Stretches from one paragraph on that are as long as a known text with the same opening and end with a paragraph."""
+
+        def run(size: Column) -> Column:
+            # Every paragraph has a character and a separator, so no more than these are needed.
+            return F.array_join(F.slice("parts", place, (size / 2).cast("int") + 2), "\n")
+
+        def stretch(size: Column) -> Column:
+            text = F.substring(run(size), F.lit(1), size)
+            last = place + F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+            ends = F.substring(run(size), size + 1, F.lit(1)).isin("", "\n") & (F.length(text) == size)
+            digest = F.when(ends, F.sha2(F.translate(text, "\n", " "), 256))
+            return F.struct(digest.alias("digest"), place.alias("first"), last.alias("last"), ((place == 1) & (last == F.size("parts"))).alias("whole"))
+
+        # A first paragraph may be shorter than the opening, so those behind it are read as well.
+        opening = _opening(F.array_join(F.slice("parts", place, OPENING_WORDS), " "))
+        return F.transform(F.coalesce(F.try_element_at(tried, opening), F.array().cast("array<int>")), stretch)
+
+    places = F.when(F.size("parts") > 0, F.sequence(F.lit(1), F.size("parts"))).otherwise(F.array().cast("array<int>"))
+    found = parts.select("id", "row", F.explode(F.flatten(F.transform(places, runs))).alias("run")).select("id", "row", "run.*")
+    found = found.where("digest IS NOT NULL").join(F.broadcast(by_digest), "digest")
+    before = Window.partitionBy("id", "row").orderBy("first", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reached", F.max("last").over(before)).where("reached IS NULL OR reached < last")
+
+    lines = likely.select("id", F.explode(F.split("text", r"\n")).alias("line")).where(_mentions(F.col("line")))
+    lines = lines.select("id", F.sha2(canonical(F.col("line")), 256).alias("digest"), F.lit(False).alias("whole")).join(F.broadcast(by_digest), "digest")
+    hits = found.select("id", "digest", "whole", "names").unionByName(lines.select("id", "digest", "whole", "names"))
+    hits = hits.withColumn("licence", F.explode("names")).groupBy("id").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"),
         F.count_distinct("digest").alias("n_notices"),
-        F.max(F.col("kind") == "whole").alias("whole"),
+        F.max("whole").alias("whole"),
     )
     return texts.select("id").join(hits, "id", "left").select(
         F.col("id").alias(id_col),

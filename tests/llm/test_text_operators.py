@@ -155,7 +155,19 @@ def test_licences(spark):
             (2, "It is not licensed under CC BY 4.0."), (3, None), (4, "Licensed under CC BY 4.0.")]
     found = {r.doc_id: (r.licences, r.whole) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {0: (["MIT"], True), 1: (["Apache-2.0"], False), 2: ([], False), 3: ([], False), 4: (["CC-BY-4.0"], True)}
-    assert all("licen" in text.lower() or "permission" in text.lower() for _, text in licences.KNOWN_LICENCES)
+    assert all("licen" in text.lower() or "permi" in text.lower() for _, text in licences.licence_texts())
+
+
+def test_full_licence_texts_and_licences_inside_documents(spark):
+    full = dict(reversed(licences.licence_texts()))
+    mit = full["MIT"].replace("conditions:\n", "conditions:\n\n").replace("Software.\nTHE", "Software.\n\nTHE")
+    header = "/*\n * " + licences._APACHE_HEADER.replace("LICENSE-2.0\n", "LICENSE-2.0\n\n").replace("\n", "\n * ") + "\n */\nint x;"
+    gpl = dict(licences.licence_texts()[len(licences.KNOWN_LICENCES) :])["GPL-2.0-only"]
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "LGPL-3.0-only"]
+    rows = [(0, f"A tool.\n\nMIT License\n\nCopyright (c) 2020 Someone\n\n{mit}\n\nMore about it."), (1, header), (2, "Some words first.\n\n" + gpl)]
+    rows += [(k, full[name]) for k, name in enumerate(names, 3)]
+    found = {r.doc_id: (r.licences, r.n_notices, r.whole) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (["MIT"], 1, False), 1: (["Apache-2.0"], 1, False), 2: (["GPL-2.0-only"], 1, False)} | {k: ([name], 1, True) for k, name in enumerate(names, 3)}
 
 
 def test_chat_transcripts_read_back(spark):
