@@ -133,10 +133,12 @@ def typical_words(texts: DataFrame) -> tuple[list[str], list[str]]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from labelled documents: docs has id and text, labels id and toxic (0 or 1).
 
-    Of each class the per_class documents with the smallest id hashes are used. With no
+    Of each class the per_class documents with the smallest id hashes are used; scores are
+    probabilities at the share of toxic texts among all labels, not among those used. With no
     labelled document of either class every score is the share of toxic labels, or 0.5.
     """
     labels = labels.where("id IS NOT NULL AND toxic IN (0, 1)")
+    totals = {int(r.toxic): r["count"] for r in labels.groupBy("toxic").count().collect()}
     picked = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(per_class) for c in (0, 1)]
     picked = materialise(picked[0].unionByName(picked[1]).groupBy("id").agg(F.max("toxic").cast("int").alias("toxic")))
     known = materialise(rows_with_keys(docs, picked, "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "toxic"))
@@ -157,7 +159,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
 
     table = known.select("text", "toxic").mapInArrow(rows, "toxic int, histogram array<double>").toArrow()
     counts = np.array(table["histogram"].to_pylist(), float).reshape(-1, HIGHEST - LOWEST + 1)
-    return ToxicityModel(model.ordinary, model.toxic, _logistic(_features(counts), table["toxic"].to_numpy().astype(float)))
+    weights = _logistic(_features(counts), table["toxic"].to_numpy().astype(float))
+    # The sample may hold a larger share of one class than of the other; the last weight is the intercept.
+    used = [min(1.0, per_class / totals.get(c, 1)) for c in (0, 1)]
+    weights[-1] -= np.log(used[1] / used[0])
+    return ToxicityModel(model.ordinary, model.toxic, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

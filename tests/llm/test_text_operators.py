@@ -195,6 +195,13 @@ def test_classifiers_on_held_out_labels(spark, data_root, report, label, modulus
     assert sum((a > b) + (a == b) / 2 for a in good for b in bad) / len(good) / len(bad) > 0.95
 
 
+def test_toxicity_scores_keep_to_the_share_of_all_labels(spark):
+    # Made-up texts that tell nothing, so the score is the share of toxic labels, 20 of 220.
+    docs = spark.range(220).select("id", F.lit("word").alias("text"))
+    labels = docs.select("id", (F.col("id") < 20).cast("int").alias("toxic"))
+    assert toxicity.fit_toxicity(docs, labels, per_class=20).scores(pa.array(["word"])).tolist() == pytest.approx([20 / 220], abs=0.001)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(none).count() == near_dedup.near_duplicates(none).count() == 0
