@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 name or nickname beside them can identify the same person after they are gone. How
 far a term does so is measured over the whole corpus: the pointwise mutual
 information between a term and an address or number it stands near, as a share of
-all the information in that entity. Terms above a threshold are marked as well.
+all the information in that entity. Terms above a threshold are marked wherever
+they occur, as they give the person away there just as well.
 
 All of it uses Spark's own functions: one pass over the texts, then small tables.
 """
@@ -30,8 +31,11 @@ PATTERNS = {
 #: A character that a text needs for a match, where there is one.
 NEEDS = {"email": "@", "phone": "+"}
 CONTEXT_CHARS = 60
-#: A term is revealing if it carries this share of an entity's information, seen in so many different contexts.
-DISCLOSURE, SUPPORT = 0.8, 3
+#: A term is revealing if it carries this share of an entity's information. Its estimate starts from as many
+#: documents as PRIOR in which the entity is no likelier than anywhere, so a single meeting counts for less.
+DISCLOSURE, PRIOR = 0.8, 2
+#: Characters of terms; all others part them.
+_LETTERS = r"[\p{L}\p{M}\p{N}]"
 
 _MARK, _STAND_IN = "\ue000", "\ue001"  # private-use characters; a mark in a text is read as its stand-in
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -61,13 +65,13 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def pattern_spans(text: Column, kind: str) -> Column:
-    """Valid matches of one kind, leftmost first: kind, start, end (code points, end exclusive), value.
+def _matches(text: Column, pattern: Column, kind: str) -> Column:
+    """Matches of a pattern, leftmost first: kind, start, end (code points, end exclusive), value.
 
     Matches are set between marks and the text is split there, so every second piece is
     a match and the lengths of the pieces before it give its place.
     """
-    marked = F.regexp_replace(F.translate(text, _MARK, _STAND_IN), PATTERNS[kind], f"{_MARK}$0{_MARK}")
+    marked = F.regexp_replace(F.translate(text, _MARK, _STAND_IN), pattern, F.lit(f"{_MARK}$0{_MARK}"))
     pieces = F.split(marked, _MARK, -1)
 
     def step(state: Column, piece: Column) -> Column:
@@ -77,22 +81,61 @@ def pattern_spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    spans = F.filter(F.aggregate(pieces, start, step, lambda state: state["spans"]), lambda s: _valid(kind, s["value"]))
+    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+
+
+def pattern_spans(text: Column, kind: str) -> Column:
+    """Valid matches of one kind of personal data, as _matches gives them."""
+    spans = F.filter(_matches(text, F.lit(PATTERNS[kind]), kind), lambda s: _valid(kind, s["value"]))
     if kind not in NEEDS:
         return spans
     return F.when(F.contains(text, F.lit(NEEDS[kind])), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def _context_words(text: Column, start: Column) -> Column:
-    """Words of a stretch of text with their places; start is where the stretch begins."""
-    pieces = F.split(F.regexp_replace(text, r"\s", " "), " ", -1)
+def _terms(text: Column) -> Column:
+    """The different terms of a text in lower case: two characters or more, one of them a letter."""
+    words = F.array_distinct(F.split(F.lower(text), _LETTERS.replace("[", "[^", 1) + "+"))
+    return F.filter(words, lambda w: (F.length(w) > 1) & w.rlike(r"\p{L}"))
+
+
+def _context(text: Column, span: Column) -> Column:
+    """The text around a span without words that the window cuts and without other addresses."""
+    begin = F.greatest(span["start"] - CONTEXT_CHARS - 1, F.lit(0))
+    before, after = F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+    # One more character than the window has shows whether its outermost word goes on.
+    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, f"^{_LETTERS}+", "")).otherwise(before)
+    after = F.when(F.length(after) > CONTEXT_CHARS, F.regexp_replace(after, f"{_LETTERS}++$", "")).otherwise(after)
+    return F.regexp_replace(F.concat(before, F.lit(" "), after), r"[A-Za-z0-9._%+-]*+@[A-Za-z0-9.-]*+", " ")
 
-    def step(state: Column, piece: Column) -> Column:
-        word = F.struct(piece.alias("word"), state["at"].alias("start"))
-        return F.struct((state["at"] + F.length(piece) + 1).alias("at"), F.concat(state["words"], F.array(word)).alias("words"))
 
-    zero = F.struct(start.cast("int").alias("at"), F.array().cast("array<struct<word:string,start:int>>").alias("words"))
-    return F.aggregate(pieces, zero, step, lambda state: state["words"])
+def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Terms that give an entity away: term. texts has id and text, found id, digest (of the text) and near (entity, context).
+
+    Counted are documents, exact copies once: those with the entity, with the term, and with both close together.
+    """
+    first = found.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = materialise(found.select("id", "digest").join(first, "digest").where("id <> first").select("id").distinct())
+    near = rows_without_keys(found.select("id", "near"), copies, "id").select("id", F.explode("near").alias("near")).select("id", "near.*")
+    pairs = near.select("id", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    pairs = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
+    by_entity = near.select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    words = rows_without_keys(texts, copies, "id").select(F.explode(_terms(F.col("text"))).alias("term"))
+    by_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
+    everything = first.agg(F.count("*").alias("total"))
+    rated = pairs.join(by_term, "term").join(by_entity, "entity").join(F.broadcast(everything))
+    share = F.col("with_entity") / F.col("total")
+    given_term = (F.col("together") + PRIOR * share) / (F.col("with_term") + PRIOR)
+    return rated.where((share < 1) & (F.log(given_term / share) >= -DISCLOSURE * F.log(share))).select("term").distinct()
+
+
+def mark_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every occurrence of the terms in texts (id, text): id and terms, for the texts that have any."""
+    words = texts.select("id", F.explode(_terms(F.col("text"))).alias("term"))
+    own = rows_with_keys(words, terms, "term").groupBy("id").agg(F.collect_set("term").alias("own"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{_LETTERS})(?:"), F.array_join("own", "|"), F.lit(f")(?!{_LETTERS})"))
+    spans = rows_with_keys(texts, materialise(own), "id").select("id", _matches(F.col("text"), pattern, "term").alias("spans"))
+    lower = F.transform("spans", lambda s: s.withField("value", F.lower(s["value"])))
+    return spans.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(lower)))).alias("terms"))
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,46 +148,9 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     found = texts.select("id", text.alias("text"), F.concat(*(pattern_spans(text, kind) for kind in PATTERNS)).alias("spans"))
-    begin = lambda s: F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-    around = F.transform(
-        "spans",
-        lambda s: F.struct(
-            s["value"].alias("entity"),
-            begin(s).alias("start"),
-            F.substring("text", begin(s) + 1, s["start"] - begin(s)).alias("before"),
-            s["end"].alias("end"),
-            F.substring("text", s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after"),
-        ),
-    )
-    found = materialise(found.select("id", "spans", around.alias("around")))
-
-    near = found.select("id", F.explode("around").alias("near")).select("id", "near.*")
-    sides = [near.select("id", "entity", _context_words(F.col(text), F.col(at)).alias("words")) for text, at in (("before", "start"), ("after", "end"))]
-    # The outermost pieces may be cut or touch the entity, so only inner words count.
-    inner = F.transform(
-        F.sequence(F.lit(2), F.size("words") - 1),
-        lambda k: F.struct(
-            F.get("words", k - 1).alias("own"), F.get("words", k - 2)["word"].alias("left"), F.get("words", k)["word"].alias("right")
-        ),
-    )
-    words = sides[0].unionByName(sides[1]).where("size(words) > 2").select("id", "entity", F.explode(inner).alias("w"))
-    words = words.select("id", "entity", F.col("w.own.word").alias("written"), F.col("w.own.start").alias("start"), "w.left", "w.right")
-    words = words.where(F.col("written").rlike(r"^\p{L}[\p{L}'-]++[.,;:!?]?$")).withColumn("term", F.lower(F.regexp_replace("written", r"[.,;:!?]$", "")))
-
-    # Copied passages repeat a term with the same neighbours; those count once.
-    pairs = words.groupBy("entity", "term", "left", "right").agg(F.lit(1).alias("one"))
-    pairs = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    by_term = pairs.groupBy("term").agg(F.sum("together").alias("with_term"))
-    by_entity = pairs.groupBy("entity").agg(F.sum("together").alias("with_entity"))
-    everything = pairs.agg(F.sum("together").alias("total"))
-    rated = pairs.where(F.col("together") >= SUPPORT).join(by_term, "term").join(by_entity, "entity").join(F.broadcast(everything))
-    information = F.log(F.col("total") / F.col("with_entity"))
-    shared = F.log(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
-    revealing = rated.where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
-
-    marked = words.join(revealing, ["entity", "term"])
-    span = F.struct(F.lit("term").alias("kind"), "start", (F.col("start") + F.length("term")).alias("end"), F.col("term").alias("value"))
-    marked = marked.groupBy("id").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    near = F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _context(F.col("text"), s).alias("context")))
+    found = materialise(found.select("id", "spans", F.xxhash64("text").alias("digest"), near.alias("near")))
+    marked = mark_terms(texts, materialise(revealing_terms(texts, found)))
     out = found.select("id", "spans").join(marked, "id", "left")
     return out.select(F.col("id").alias(id_col), "spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")).alias("terms"))
 

@@ -149,6 +149,15 @@ def test_private_data_and_revealing_terms(spark):
     assert clean[0] == "Ben wrote to [email] as [term] from yesterday evening" and clean[91] is None
 
 
+def test_revealing_terms_are_marked_everywhere(spark):
+    # Made-up people: a signature that is always the same, a name beside a rare address, and both names elsewhere.
+    rows = [(k, f"{WORDS[k]} sent it. Regards (Zorro7) a@b.example") for k in range(5)] + [(5, "Quixote q@b.example"), (6, "Quixote q@b.example or so")]
+    rows += [(7, "Nobody but \"ZORROSMITH\" knows zorro7, and Quixote."), *((k, f"regards and it sent or so {WORDS[k]}") for k in range(10, 400))]
+    found = {r.doc_id: [(t.start, t.value) for t in r.terms] for r in private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[7] == [(30, "zorro7"), (42, "quixote")] and found[5] == [(0, "quixote")]
+    assert all([value for _, value in found[k]] == ["zorro7"] for k in range(5)) and not any(found[k] for k in range(10, 400))
+
+
 def test_licences(spark):
     mit = dict(licences.KNOWN_LICENCES[:1])["MIT"]
     rows = [(0, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", " ")), (1, "some text\nlicenced under the apache licence, v2.0\nmore"),
