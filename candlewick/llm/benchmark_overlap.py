@@ -175,15 +175,16 @@ def proximity_matches(docs: DataFrame, items: DataFrame, n_terms: int = 4, withi
     """Documents in which an item's n_terms rarest terms all stand within so many words, in any order.
 
     Returns id, item_id and place, where the first such stretch begins. Finds texts that
-    were reworded or reordered; items with a term that the corpus lacks match nothing.
+    were reworded or reordered. Terms that the corpus lacks are passed over; an item with
+    fewer than n_terms others matches nothing, unless it is shorter and the corpus has all of it.
     """
     items = materialise(items)
     vocabulary = items.select(F.explode("terms").alias("term")).distinct()
     frequencies = docs.mapInArrow(_count_rows(HashFilter(vocabulary)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    ranked = items.select("item", "item_id", F.explode(F.array_distinct("terms")).alias("term")).join(frequencies, "term", "left")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "term"))
-    rare = ranked.withColumn("rank", rank).where(F.col("rank") <= n_terms)
-    rare = materialise(rare.withColumn("needed", F.count("*").over(Window.partitionBy("item"))))
+    needed = F.least(F.size(F.array_distinct("terms")), F.lit(n_terms)).alias("needed")
+    ranked = items.select("item", "item_id", needed, F.explode(F.array_distinct("terms")).alias("term")).join(frequencies, "term")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "term"))
+    rare = materialise(ranked.withColumn("rank", rank).where(F.col("rank") <= n_terms))
     near = positional_index(docs, rare.select("term")).join(rare, "term")
     ahead = Window.partitionBy("item", "item_id", "id").orderBy("place").rangeBetween(0, within - 1)
     near = near.withColumn("met", F.size(F.collect_set("term").over(ahead))).where("met = needed")

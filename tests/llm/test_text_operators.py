@@ -107,6 +107,13 @@ def test_benchmark_phrases_and_proximity(spark, docs):
     assert {(9, "a"), (10, "a"), (7, "b"), (8, "b")} <= near
 
 
+def test_proximity_passes_over_a_word_that_the_corpus_lacks(spark):
+    texts = spark.createDataFrame([(1, "the quick brown fox jumps"), (2, "the slow fox")], "id long, text string")
+    items = spark.createDataFrame([("a", "the quick brown fox leaps"), ("b", "fox unseen")], "item_id string, text string")
+    found = benchmark_overlap.proximity_matches(texts, benchmark_overlap.benchmark_items(items)).collect()
+    assert [(r.id, r.item_id) for r in found] == [(1, "a")]
+
+
 def test_tokens_equal_the_tokenizer_and_pieces_rebuild_documents(docs):
     file = packing.default_tokenizer_file()
     plain = Tokenizer.from_file(file)
