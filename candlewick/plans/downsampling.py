@@ -75,13 +75,14 @@ def downsample(points: DataFrame, most: int = POINTS) -> DataFrame:
     inner, groups = F.col("n") - 2, most - 2
     # Group g ends at point floor(g * inner / groups), so point i is in group ceil(i * groups / inner).
     group = F.when(F.col("i") > inner, groups + 1).otherwise(F.floor((F.col("i") * groups + inner - 1) / inner))
-    long = files.materialize(spark, points.where(F.col("n") > most).withColumn("grp", group.cast("long")), f"{work}/points")
+    points = files.materialize(spark, points.withColumn("grp", F.when(F.col("n") > most, group.cast("long"))), f"{work}/points")
+    long = points.where("grp IS NOT NULL")
 
     means = long.groupBy("sym", (F.col("grp") - 1).alias("grp")).agg(F.avg("at").alias("next_at"), F.avg("ratio").alias("next_ratio"))
     point = F.struct(*_POINT)
     moments = long.groupBy("sym", "grp", "at").agg(
         F.min_by(point, F.struct("price", "i")).alias("low"), F.max_by(point, F.struct("price", -F.col("i"))).alias("high"), F.min(point).alias("first"))
-    candidates = moments.select("sym", "grp", F.inline(F.array_distinct(F.array("low", "high", "first"))))
+    candidates = files.materialize(spark, moments.select("sym", "grp", F.inline(F.array_distinct(F.array("low", "high", "first")))), f"{work}/candidates")
     for attempt in range(groups + 1):
         ready = candidates.join(means, ["sym", "grp"], "left").withColumns(
             {"next_at": F.coalesce("next_at", "at"), "next_ratio": F.coalesce("next_ratio", "ratio")})  # nothing follows the last point
@@ -95,7 +96,7 @@ def downsample(points: DataFrame, most: int = POINTS) -> DataFrame:
         if missed.isEmpty():
             break
         candidates = candidates.unionByName(missed)
-    short = points.where(F.col("n") <= most)
+    short = points.where("grp IS NULL")
     return short.select("sym", "i", "ts", "price").unionByName(chain.select("sym", "i", "ts", "price"))
 
 
