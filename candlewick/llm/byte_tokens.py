@@ -22,7 +22,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
@@ -53,11 +53,20 @@ class ByteTokens:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._texts = tiktoken.Encoding("texts", pat_str=WORD_PATTERN, mergeable_ranks=ids, special_tokens={})
-        self._words = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ids, special_tokens={})
         self._bytes = {rank: token for token, rank in ids.items()}
         self._pattern = regex.compile(WORD_PATTERN)
 
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks={token: rank for rank, token in self._bytes.items()}, special_tokens={})
+
+    @cached_property
+    def _texts(self) -> tiktoken.Encoding:
+        return self._encoding(WORD_PATTERN)
+
+    @cached_property
+    def _words(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
+
     def encode(self, text: str) -> bytes:
         """Ids of a text of at most a few chunks, as unsigned 32-bit little-endian numbers."""
         return self._texts.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
@@ -67,7 +76,7 @@ class ByteTokens:
         found = (match.group() for match in self._pattern.finditer(text))
         return b"".join(self._words.encode_to_numpy(word, disallowed_special=()).astype("<u4").tobytes() for word in found)
 
-    def decode(self, ids: bytes | pa.Buffer) -> bytes:
+    def decode(self, ids: bytes | memoryview | pa.Buffer) -> bytes:
         return b"".join(map(self._bytes.__getitem__, memoryview(ids).cast("B").cast("I")))
 
     def word_ends(self, text: str, first: int, second: int, whole: bool) -> tuple[int, int]:
@@ -198,19 +207,24 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-def _digest_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [memoryview(own.as_buffer()).cast("B").cast("I") for own in batch.column("ids")]
-        digests = [hashlib.sha256(",".join(map(str, own)).encode()).hexdigest() for own in ids]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(own) for own in ids], pa.int64()), pa.array(digests, pa.string()), batch.column("ids")],
-            ["doc_id", "n_tokens", "ids_sha256", "ids"],
-        )
+def _digests(ranks) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tokens = _vocabulary(ranks.value)
+        for batch in batches:
+            rows = []
+            for ids in batch.column("ids"):
+                ids = memoryview(ids.as_buffer()).cast("B").cast("I")
+                listed = hashlib.sha256(",".join(map(str, ids)).encode())
+                rows.append((len(ids), listed.hexdigest(), hashlib.sha256(tokens.decode(ids)).hexdigest()))
+            counts, listed, decoded = zip(*rows) if rows else ((), (), ())
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run
 
 
 def token_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the number of tokens and digests of the ids and of the text decoded from them."""
     ranks = read_ranks()
     encoded = encode_documents(read_table(prepare(spark), base_dir, "documents"), ranks)
-    listed = encoded.mapInArrow(_digest_ids, "doc_id long, n_tokens long, ids_sha256 string, ids binary")
-    return decode_documents(listed, ranks).withColumn("decoded_sha256", F.sha2("content", 256)).drop("content")
+    return encoded.mapInArrow(_digests(spark.sparkContext.broadcast(ranks)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
