@@ -72,8 +72,12 @@ def text_to_decimal(text: Column | str, decimal_type: str) -> Column:
 
 
 def text_to_float(text: Column | str) -> Column:
-    """Decimal text to the nearest 32-bit float; NULL if not a finite number."""
-    f = _col(text).try_cast("float")
+    """Decimal text to the nearest 32-bit float; NULL if not a finite number.
+
+    Text such as ``1.5d``, ``2f`` or ``0x1p3`` is a number in program code only.
+    """
+    t = _col(text)
+    f = F.when(~t.rlike("[dfxpDFXP]"), t.try_cast("float"))
     return F.when(~F.isnan(f) & (F.abs(f) != F.lit(float("inf"))), f)
 
 

@@ -17,19 +17,24 @@ from candlewick.sources import tables
 CANDLE_PRICES = ("Open_price", "High_price", "Low_price", "Close_price")
 
 
+def _known(*columns: str) -> str:
+    """None of the columns is NULL; a NaN is a value like any other."""
+    return " AND ".join(f"{c} IS NOT NULL" for c in columns)
+
+
 def repair_candle_history(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """The complete one-minute candle history, written as a new version of the repaired table.
 
     A minute with a closed candle keeps it (``source`` is ``candle``); a minute that only
     has trades gets a candle rebuilt from them (``trades``).
     """
-    closed = _klines(spark, base_dir).where((F.col("interval") == "1m") & F.col("closed")).dropna(subset=["sym", "start", *CANDLE_PRICES])
+    closed = _klines(spark, base_dir).where((F.col("interval") == "1m") & F.col("closed")).where(_known("sym", "start", *CANDLE_PRICES))
     order = F.struct("ets", "Number_of_trades", "Close_price", "High_price", "Low_price", "Open_price", "Base_asset_volume")
     candle = F.struct(*(F.col(c).alias(c.split("_")[0].lower()) for c in CANDLE_PRICES),
                       F.col("Base_asset_volume").alias("volume"), F.lit("candle").alias("source"))
     kept = closed.groupBy(F.col("sym").alias("Symbol"), "start").agg(F.max_by(candle, order).alias("kept"))
 
-    traded = _trades(spark, base_dir).dropna(subset=["sym", "ts", "price"])
+    traded = _trades(spark, base_dir).where(_known("sym", "ts", "price"))
     bars = traded.groupBy(F.col("sym").alias("Symbol"), F.date_trunc("minute", "ts").alias("start")).agg(*ST.ohlc(F.col("ts")))
     rebuilt = bars.select("Symbol", "start", F.struct("open", "high", "low", "close", "volume", F.lit("trades").alias("source")).alias("rebuilt"))
 
@@ -59,7 +64,7 @@ def turnover_in_usdt(spark: SparkSession, base_dir: str) -> DataFrame:
     carried forward within (coin, minute), and into a minute from the ones before it over
     one row per minute, so no task ever sorts all trades of a popular coin.
     """
-    t = _trades(spark, base_dir).dropna(subset=["sym", "ts", "price", "qty"])
+    t = _trades(spark, base_dir).where(_known("sym", "ts", "price", "qty"))
     moments = t.groupBy("sym", "ts").agg(
         F.count(F.lit(1)).alias("trades"), F.sum(F.col("price") * F.col("qty")).alias("amount"),
         F.max_by("price", ST.close_key()).alias("last_price"))
@@ -94,7 +99,7 @@ def crossover_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     A symbol is held for the next hour while its fast average is above the slow one;
     returns are logarithmic and add up.  All windows run over one row per symbol and hour.
     """
-    t = _trades(spark, base_dir, distinct=False).where("price > 0").dropna(subset=["sym", "ts"])
+    t = _trades(spark, base_dir, distinct=False).where("price > 0").where(_known("sym", "ts"))
     closes = t.groupBy("sym", F.date_trunc("hour", "ts").alias("hour")).agg(F.max_by("price", ST.close_key()).alias("close"))
     by_hour = Window.partitionBy("sym").orderBy("hour")
     mean = lambda hours: F.avg("close").over(by_hour.rowsBetween(1 - hours, 0)).alias(f"mean_{hours}")

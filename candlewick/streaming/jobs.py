@@ -26,10 +26,10 @@ from candlewick.streaming import landing
 from candlewick.streaming import stateful as ST
 
 
-def topic_source(spark: SparkSession, base_dir: str, topic: str) -> FileTopic:
+def topic_source(spark: SparkSession, base_dir: str, topic: str, files_per_batch: int | None = None) -> FileTopic:
     """A topic among the topic records landed in ``base_dir``."""
     path, glob = tables.stream_location(spark, base_dir, "topic_records")
-    return FileTopic(path=path, topic=topic, glob=glob)
+    return FileTopic(path=path, topic=topic, glob=glob, max_files_per_trigger=files_per_batch)
 
 
 def land(spark: SparkSession, source: KafkaTopic | FileTopic, spec: S.MessageSpec,
@@ -225,7 +225,7 @@ def stream_latest_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_upserts(spark, stream, work, ["Symbol"])
 
 
-def upsert_candle_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_candle_state(spark: SparkSession, base_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest state of every candle, merged by key from the streaming candle topic.
 
     Each micro-batch is reduced to one row per candle and stored; the current row
@@ -233,8 +233,8 @@ def upsert_candle_state(spark: SparkSession, base_dir: str) -> DataFrame:
     counts however late it comes, and never replaces a newer one.
     """
     prepare(spark)
-    work = run_dir(spark, "upsert_candle_state")
-    decoded = D.decode(read_topic_stream(spark, topic_source(spark, base_dir, S.TOPICS["candles"])), S.CANDLES,
+    work = work or run_dir(spark, "upsert_candle_state")
+    decoded = D.decode(read_topic_stream(spark, topic_source(spark, base_dir, S.TOPICS["candles"], files_per_batch)), S.CANDLES,
                        _keys(spark, base_dir, S.CANDLES), "exact")
     columns = S.CANDLES.column_names
     greatest = lambda rows: ST.candle_state(rows, columns)
@@ -254,11 +254,12 @@ def stream_candles_from_trades(spark: SparkSession, base_dir: str, lateness: str
     return _run_upserts(spark, ST.minute_candles(decoded, lateness), work, ["Symbol", "start"])
 
 
-def stream_dedup_trades(spark: SparkSession, base_dir: str, horizon: str = "1 hour") -> DataFrame:
+def stream_dedup_trades(spark: SparkSession, base_dir: str, horizon: str = "1 hour", work: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Stored trades streamed with repeats dropped that arrive within ``horizon`` (bounded state)."""
     prepare(spark)
-    work = run_dir(spark, "stream_dedup_trades")
-    stream = ST.dedup_trade_stream(tables.read_stream_table(spark, base_dir, "agg_trades"), horizon)
+    work = work or run_dir(spark, "stream_dedup_trades")
+    stream = ST.dedup_trade_stream(tables.read_stream_table(spark, base_dir, "agg_trades", files_per_batch), horizon)
     q = (stream.writeStream.format("parquet").option("path", f"{work}/table")
          .option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
          .trigger(availableNow=True).start())

@@ -92,6 +92,8 @@ def dedup_trade_stream(trades: DataFrame, horizon: str = "1 hour") -> DataFrame:
 
 
 ALERT_SCHEMA = "Symbol string, hour timestamp, low double, high double"
+#: Inside Python an hour is its first second since 1970: pandas has no time before 1677 or after 2262.
+_RANGE_SCHEMA = "Symbol string, hour long, low double, high double"
 
 
 def _batch_ranges(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,14 +109,14 @@ def price_alerts(trades: DataFrame, swing: float = 1.05) -> DataFrame:
     reduced to ranges before they are dealt out, which keeps a symbol with most of the
     trades light.
     """
-    rows = trades.select(V.norm_symbol("Symbol").alias("Symbol"), F.date_trunc("hour", V.parse_time_text("Trade_time")).alias("hour"),
+    rows = trades.select(V.norm_symbol("Symbol").alias("Symbol"), F.unix_seconds(F.date_trunc("hour", V.parse_time_text("Trade_time"))).alias("hour"),
                          F.col("Price").cast("double").alias("price")).where("Symbol IS NOT NULL AND hour IS NOT NULL AND price > 0")
 
     def send(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         lows, highs, sent = map(list, state.get) if state.exists else ([float("inf")] * 24, [0.0] * 24, [False] * 24)
         alerts = []
         for hour, ranges in pd.concat(parts).groupby("hour"):
-            n = hour.hour
+            n = hour // 3600 % 24
             lows[n], highs[n] = min(lows[n], float(ranges["low"].min())), max(highs[n], float(ranges["high"].max()))
             if not sent[n] and highs[n] >= swing * lows[n]:
                 sent[n] = True
@@ -123,6 +125,7 @@ def price_alerts(trades: DataFrame, swing: float = 1.05) -> DataFrame:
         if alerts:
             yield pd.DataFrame(alerts, columns=["Symbol", "hour", "low", "high"])
 
-    ranges = rows.mapInPandas(_batch_ranges, ALERT_SCHEMA).withColumn("day", F.to_date("hour"))
-    return ranges.groupBy("Symbol", "day").applyInPandasWithState(
-        send, ALERT_SCHEMA, "lows array<double>, highs array<double>, sent array<boolean>", "append", GroupStateTimeout.NoTimeout)
+    ranges = rows.mapInPandas(_batch_ranges, _RANGE_SCHEMA).withColumn("day", F.floor(F.col("hour") / 86400))
+    alerts = ranges.groupBy("Symbol", "day").applyInPandasWithState(
+        send, _RANGE_SCHEMA, "lows array<double>, highs array<double>, sent array<boolean>", "append", GroupStateTimeout.NoTimeout)
+    return alerts.withColumn("hour", F.timestamp_seconds("hour"))

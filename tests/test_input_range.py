@@ -57,21 +57,26 @@ def _frame(event, start, closed, price):
             f'"o":"1","c":"{price}","h":"9","l":"1","x":{str(closed).lower()}}}}}')
 
 
-def test_late_rows_count_with_default_settings(spark, data_root, tmp_path):
-    # Messages made up for the test; each list arrives as a file, and so as a micro-batch, of its own.
+def _batches(work):
+    return len([name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()])
+
+
+def test_late_rows_count_over_micro_batches(spark, data_root, tmp_path):
+    # Messages made up for the test; each list arrives as a file of its own, and each file is a micro-batch.
     day = 86_400_000
     batches = [[_frame(1000, 0, False, 2)], [_frame(90 * day, 90 * day, True, 3)], [_frame(61_000, 0, True, 4)], [_frame(500, 0, False, 5)]]
     tables.read_table(spark, os.path.join(data_root, "sf0.001"), "key_renames").write.parquet(f"{tmp_path}/key_renames.parquet")
     for n, texts in enumerate(batches):
         rows = spark.createDataFrame([(None, bytearray(t.encode()), "mkt.kline", 0, n, dt.datetime(2026, 1, 1), 0) for t in texts], tables.TOPIC_RECORD_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_records.parquet")
-    state = {r.Kline_start_time: int(r.Close_price) for r in jobs.upsert_candle_state(spark, str(tmp_path)).collect()}
-    assert sorted(state.values()) == [3, 4]
+    state = {r.Kline_start_time: int(r.Close_price) for r in jobs.upsert_candle_state(spark, str(tmp_path), f"{tmp_path}/candles", 1).collect()}
+    assert sorted(state.values()) == [3, 4] and _batches(f"{tmp_path}/candles") >= 4
 
     for n, (trade, time) in enumerate([(1, "2026-02-03"), (2, "2026-03-01"), (3, "2026-02-01"), (1, "2026-02-03")]):
         row = (f"{time} 00:00:00.000", trade, "ORBUSDT", 1.0, 1.0, 1, 1, f"{time} 00:00:00.000")
         spark.createDataFrame([row], tables.AGG_TRADES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/agg_trades.parquet")
-    assert sorted(r[1] for r in jobs.stream_dedup_trades(spark, str(tmp_path)).collect()) == [1, 2, 3]
+    assert sorted(r[1] for r in jobs.stream_dedup_trades(spark, str(tmp_path), work=f"{tmp_path}/trades", files_per_batch=1).collect()) == [1, 2, 3]
+    assert _batches(f"{tmp_path}/trades") >= 4
 
 
 def test_numbers_keep_their_spelling_when_keys_are_renamed(spark):
@@ -81,6 +86,19 @@ def test_numbers_keep_their_spelling_when_keys_are_renamed(spark):
     assert (row.Price, row.Quantity, row.Symbol) == ("1.50e2", "-0.10", '5 "6" 7')
 
 
+def test_numbers_of_program_code_are_no_decimal_text(spark, data_root):
+    texts = ["1.5", "1.5d", "2f", "0x1p3", "1e2", " 7 ", "-.5", "NaN", "Infinity", "1D", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(V.text_to_float("t"), V.text_to_decimal("t", V.PRICE).cast("float")).collect()
+    assert [r[0] for r in found] == [1.5, None, None, None, 100.0, 7.0, -0.5, None, None, None, None] == [r[1] for r in found]
+
+    # Made-up messages with such numbers, through the decoders for the older table types.
+    texts = [(S.TRADES, '{"e":"aggTrade","s":"A","p":"1.5d","q":"2f"}'), (S.CANDLES, '{"e":"kline","s":"A","k":{"o":"1.5d","c":"0x1p3"}}'), (S.TICKERS, '[{"s":"A","c":"1.5d","o":"2f"}]')]
+    for spec, text in texts:
+        keys = decoding._keys(spark, os.path.join(data_root, "sf0.001"), spec)
+        row = D.decode(spark.createDataFrame([(bytearray(text.encode()),)], "value binary"), spec, keys, "compat").first()
+        assert {k: v for k, v in row.asDict().items() if v is not None} == {"Symbol": "A"}
+
+
 def test_times_symbols_and_time_text_at_their_limits(spark):
     ms = spark.createDataFrame([(-62_135_596_800_000,), (253_402_300_800_000,), (2**62,)], "ms long")
     back = [r[0] for r in ms.select(F.unix_millis(V.epoch_ms_to_timestamp("ms"))).collect()]

@@ -48,6 +48,19 @@ def test_small_subscription_tables_are_broadcast(spark, data_root):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_many_subscriptions_are_joined_by_symbol(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job = feed.subscription_filter(spark, _base(data_root))
+        plan, kept = _plan(job), {r.frame_id for r in job.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"Left keys \[2\]: \[route#\d+, _key#\d+\]", plan) and re.search(r"hashpartitioning\(route#\d+, _key#\d+", plan)
+    assert len([sec for sec in re.split(r"\n\(\d+\) ", plan) if sec.startswith("Scan parquet") and "feed_frames" in sec]) == 1
+    assert kept == {r.frame_id for r in feed.subscription_filter(spark, _base(data_root)).collect()}
+
+
 def test_sequential_scans_never_window_a_whole_symbol_over_rows(spark, data_root):
     for job in (analytics.trade_bursts, analytics.trade_id_gaps):
         plan = _plan(job(spark, _base(data_root)))
