@@ -209,7 +209,11 @@ def benchmark_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents in which no benchmark phrase of ten words occurs."""
+    """The documents in which no benchmark phrase of ten words occurs.
+
+    Null and empty texts hold no phrase and stay, as do rows without an id; rows that share
+    an id stay or go together. Without benchmark texts all documents stay.
+    """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     matches = phrase_matches(texts, benchmark_items(read_table(spark, base_dir, "benchmark")))
     return rows_without_keys(docs, materialise(matches.select(F.col("id").alias("doc_id")).distinct()), "doc_id")

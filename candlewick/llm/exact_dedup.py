@@ -70,6 +70,10 @@ def exact_copies_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without later copies: of equal texts the smallest doc_id stays."""
+    """The documents without later copies: of equal texts the smallest doc_id stays.
+
+    Null texts equal empty ones. Rows that share an id stay or go together, rows without
+    one stay. An empty table stays empty.
+    """
     dropped = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return rows_without_keys(docs, materialise(dropped), "doc_id")

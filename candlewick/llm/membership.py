@@ -21,6 +21,13 @@ def _slot(keys: list[Column], bits: int) -> Column:
     return F.xxhash64(*keys).bitwiseAND(F.lit((1 << bits) - 1))
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """A column name that the frame doesn't have yet, name itself if possible."""
+    while name.lower() in map(str.lower, frame.columns):
+        name += "_"
+    return name
+
+
 def _bitmap(keys: DataFrame, columns: list[str], bits: int) -> DataFrame:
     slots = keys.select(_slot([F.col(c) for c in columns], bits).alias("slot"))
     rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
@@ -36,16 +43,17 @@ def flag_possible(frame: DataFrame, keys: DataFrame, on: dict[str, Column], flag
     slot = _slot(list(on.values()), bits)
     bitmap = _bitmap(keys, list(on), bits)
     position = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("_bitmap"), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap["_bitmap"], (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     hit = F.getbit(byte, (position % 8).cast("int")) == 1
-    joined = frame.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left")
+    joined = frame.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == bitmap["_bucket"], "left")
     return joined.select(*[frame[c] for c in frame.columns], F.coalesce(hit, F.lit(False)).alias(flag))
 
 
 def rows_with_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> DataFrame:
     """Rows of frame whose column occurs in keys, joined with the other columns of keys (one row per key)."""
-    possible = flag_possible(frame, keys, {column: F.col(column)}, "_possible", bits)
-    return possible.where("_possible").drop("_possible").join(keys, column)
+    flag = free_name(frame, "_possible")
+    possible = flag_possible(frame, keys, {column: F.col(column)}, flag, bits)
+    return possible.where(F.col(flag)).drop(flag).join(keys, column)
 
 
 def rows_without_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> DataFrame:
@@ -53,9 +61,10 @@ def rows_without_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int
 
     Most rows are passed on where they are; only possible matches are joined.
     """
-    flagged = flag_possible(frame, keys, {column: F.col(column)}, "_possible", bits)
-    clear = flagged.where("NOT _possible").drop("_possible")
-    rest = flagged.where("_possible").drop("_possible").join(keys.select(column), column, "left_anti")
+    flag = free_name(frame, "_possible")
+    flagged = flag_possible(frame, keys, {column: F.col(column)}, flag, bits)
+    clear = flagged.where(~F.col(flag)).drop(flag)
+    rest = flagged.where(F.col(flag)).drop(flag).join(keys.select(column), column, "left_anti")
     return clear.unionByName(rest.select(*frame.columns))
 
 

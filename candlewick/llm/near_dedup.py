@@ -253,6 +253,10 @@ def near_copies_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Null texts and those without words resemble nothing and stay, as do rows without an
+    id; rows that share an id stay or go together. An empty table stays empty.
+    """
     found = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
     return rows_without_keys(docs, materialise(found), "doc_id")

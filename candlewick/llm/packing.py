@@ -41,7 +41,10 @@ class WordTokenizer:
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, definition: str):
-        model = json.loads(definition)["model"]
+        definition = json.loads(definition)
+        model, added = definition["model"], {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
+        if any(" " in content for content in added):
+            raise ValueError("a token with a space inside could be cut")
         vocabulary = model["vocab"]
         merged = (m if isinstance(m, str) else " ".join(m) for m in model["merges"])
         if any(vocabulary[m.replace(" ", "")] != 256 + k for k, m in enumerate(merged)):
@@ -51,13 +54,14 @@ class WordTokenizer:
         rest = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
         ranks = {bytes(map(byte_of.__getitem__, token)): k for token, k in vocabulary.items() if k < 256 + len(model["merges"])}
-        self._encoding = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._sizes = np.zeros(len(ranks), np.int64)
-        self._sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self._encoding = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        sizes = {k: len(token) for token, k in ranks.items()} | {k: len(content.encode()) for content, k in added.items()}
+        self._sizes = np.zeros(max(sizes) + 1, np.int64)
+        self._sizes[list(sizes)] = list(sizes.values())
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids; control strings inside the text are ordinary text."""
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint32)
+        """Token ids; strings that the file lists as added tokens have their own ids."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
 
     def bytes_of(self, ids: np.ndarray) -> np.ndarray:
         return self._sizes[ids]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import materialise
+from candlewick.llm.membership import free_name
 from candlewick.llm.words import hash_words, spaced_word_bytes, split_words, text_bytes, text_slices
 from candlewick.session import prepare
 from candlewick.sources.tables import read_table
@@ -209,6 +210,11 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents whose probability of good quality reaches the threshold."""
+    """The documents whose probability of good quality reaches the threshold, all their columns unchanged.
+
+    Null texts are judged as empty ones, rows that share an id each by their own text. Without
+    labels nothing is known and all documents stay; an empty table stays empty.
+    """
     model = fit_quality(docs.select(F.col("doc_id").alias("id"), "text"), _labels(spark, base_dir))
-    return docs.withColumn("_score", quality_score(model, F.col("text"))).where(F.col("_score") >= THRESHOLD).drop("_score")
+    score = free_name(docs, "_score")
+    return docs.withColumn(score, quality_score(model, F.col("text"))).where(F.col(score) >= THRESHOLD).drop(score)

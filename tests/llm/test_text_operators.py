@@ -117,7 +117,6 @@ def test_proximity_passes_over_a_word_that_the_corpus_lacks(spark):
 def test_tokens_equal_the_tokenizer_and_pieces_rebuild_documents(docs):
     file = packing.default_tokenizer_file()
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     letters = [*" \n\t\r\x00\x1f  ", " ", "　", "\u0085", "é", "你", "🙂", "'s", "a", "Z", "9", ".", "<|endoftext|>"]
     random.seed(5)
     odd = ["".join(random.choices(letters, k=random.randint(0, 30))) for _ in range(3000)]
