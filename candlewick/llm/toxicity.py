@@ -30,14 +30,15 @@ EXCERPT_CHARS = 64
 LEVEL = 9
 #: zstandard stores an input as it is unless that saves a few bytes, and looks for no match in its last bytes.
 #: So each window begins with a mark that both dictionaries hold, and ends in bytes that neither has.
-MARK, TAIL = bytes(range(128, 160)), bytes(range(1, 13))
+#: Nor does it find a short match at the very end of a dictionary, so that ends in a filler.
+MARK, TAIL, FILLER = bytes(range(128, 160)), bytes(range(1, 13)), bytes(range(200, 232))
 ORDINARY_EXCERPTS = 256
 #: Differences in compressed length are counted from LOWEST to HIGHEST bytes, the ends holding all beyond.
 LOWEST, HIGHEST = -4, 9
 #: At most this many labelled documents of each class are learned from.
 SAMPLE_PER_CLASS = 4000
 #: How surely a word must be more frequent in toxic text (log-likelihood ratio), and how much more frequent.
-WORD_EVIDENCE, WORD_RATIO, WORDS_AT_MOST = 15.0, 6.0, 500
+WORD_EVIDENCE, WORD_RATIO = 15.0, 6.0
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,11 @@ class ToxicityModel:
         segments = np.stack([np.cumsum(sizes) - sizes, sizes], axis=1).astype("<u8")
         windows = zstandard.BufferWithSegments(b"".join(windows), segments.tobytes())
         packed = []
-        for content in (self.ordinary, self.toxic):
+        for content in (MARK + self.ordinary + FILLER, MARK + self.toxic + FILLER):
             parameters = zstandard.ZstdCompressionParameters.from_level(
                 LEVEL, source_size=64, dict_size=len(content), write_content_size=0, write_checksum=0, write_dict_id=0
             )
-            dictionary = zstandard.ZstdCompressionDict(MARK + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             out = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).multi_compress_to_buffer(windows, threads=1)
             packed.append(np.fromiter(map(len, out), np.int64, len(out)))
         gain = np.clip(packed[0] - packed[1], LOWEST, HIGHEST) - LOWEST
@@ -114,6 +115,7 @@ def typical_words(texts: DataFrame) -> tuple[list[str], list[str]]:
 
     texts has text and toxic (0 or 1). A word counts once for each pair of neighbours
     it has, so copied passages do not make their words look typical. Most typical first.
+    There are no more of them than the labelled sample can prove, so they fit the driver.
     """
     seen = texts.select("toxic", "text").mapInArrow(_neighbour_rows, "toxic int, word string, before string, after string").distinct()
     counts = materialise(seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
@@ -125,7 +127,7 @@ def typical_words(texts: DataFrame) -> tuple[list[str], list[str]]:
     in_toxic = F.when(F.col("toxic") > 0, F.col("toxic") * F.log(F.col("toxic") / toxic / share)).otherwise(0.0)
     evident = counts.withColumn("evidence", 2 * (in_toxic + in_ordinary))
     evident = evident.where((F.col("evidence") > WORD_EVIDENCE) & (F.col("toxic") / toxic > WORD_RATIO * F.col("ordinary") / ordinary))
-    typical = [r.word for r in evident.orderBy(F.desc("evidence"), "word").limit(WORDS_AT_MOST).collect()]
+    typical = [r.word for r in evident.orderBy(F.desc("evidence"), "word").collect()]
     frequent = [r.word for r in counts.orderBy(F.desc("ordinary"), "word").limit(len(typical)).collect()]
     return typical, frequent
 

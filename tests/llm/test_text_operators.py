@@ -210,6 +210,15 @@ def test_classifiers_on_held_out_labels(spark, data_root, report, label, modulus
     assert sum((a > b) + (a == b) / 2 for a in good for b in bad) / len(good) / len(bad) > 0.95
 
 
+@pytest.mark.parametrize("telling", ["zzkrp", "zzkrpqwyx"])
+def test_one_telling_word_is_found_whatever_its_length(spark, telling):
+    # Made-up texts: the word stands in every toxic one and in no other.
+    rows = [(k, _text(k, 40) + (f" {telling} " if k % 4 == 0 else " ") + _text(-k, 40), int(k % 4 == 0)) for k in range(1, 1201)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")
+    scores = toxicity.fit_toxicity(docs.select("id", "text"), docs.select("id", "toxic")).scores(pa.array([text for _, text, _ in rows]))
+    assert min(s for s, r in zip(scores, rows) if r[2]) > 0.8 and max(s for s, r in zip(scores, rows) if not r[2]) < 0.2
+
+
 def test_toxicity_scores_keep_to_the_share_of_all_labels(spark):
     # Made-up texts that tell nothing, so the score is the share of toxic labels, 20 of 220.
     docs = spark.range(220).select("id", F.lit("word").alias("text"))
