@@ -2,10 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 name or nickname beside them can identify the same person after they are gone. How
-far a term does so is measured over the whole corpus: the pointwise mutual
-information between a term and an address or number it stands near, as a share of
-all the information in that entity. Terms above a threshold are marked wherever
-they occur, as they give the person away there just as well.
+far a term does so is measured over the whole corpus: how uncertain the address or
+number beside it remains, in bits, once the term is known. Terms that leave less than a
+threshold are marked wherever they occur, as they give the person away there just as
+well. The measure does not depend on how much unrelated text the corpus holds.
 
 All of it uses Spark's own functions: one pass over the texts, then small tables.
 """
@@ -31,9 +31,11 @@ PATTERNS = {
 #: A character that a text needs for a match, where there is one.
 NEEDS = {"email": "@", "phone": "+"}
 CONTEXT_CHARS = 60
-#: A term is revealing if it carries this share of an entity's information. Its estimate starts from as many
-#: documents as PRIOR in which the entity is no likelier than anywhere, so a single meeting counts for less.
-DISCLOSURE, PRIOR = 0.8, 2
+#: A term is revealing if no more than so many bits of an entity remain unknown beside it (0.7 bits: the entity
+#: is there in three of five documents with the term). A meeting in a single document proves nothing.
+BITS_LEFT, LEAST_MEETINGS = 0.74, 2
+#: Pieces of a text that are worked through at a time (an even number), and characters of a block.
+RUN, BLOCK_CHARS = 512, 2048
 #: Characters of terms; all others part them.
 _LETTERS = r"[\p{L}\p{M}\p{N}]"
 
@@ -80,8 +82,18 @@ def _matches(text: Column, pattern: Column, kind: str) -> Column:
         spans = F.when(state["inside"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def run(pieces: Column, state: Column, number: Column) -> Column:
+        own = F.slice(pieces, number * RUN + 1, F.lit(RUN))
+        begin = F.struct(state["at"].alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+        done = F.aggregate(own, begin, step)
+        return F.aggregate(F.array(done), state, lambda s, d: F.struct(d["at"].alias("at"), F.concat(s["runs"], F.array(d["spans"])).alias("runs")))
+
+    # Adding to an array copies it, so spans are gathered in short runs first.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("runs"))
+    numbers = lambda pieces: F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / RUN).cast("int"))
+    # The text is split once, outside the functions that use its pieces again and again.
+    found = F.transform(F.array(pieces), lambda p: F.aggregate(numbers(p), start, lambda state, number: run(p, state, number), lambda state: state["runs"]))
+    return F.flatten(found[0])
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
@@ -98,10 +110,17 @@ def _terms(text: Column) -> Column:
     return F.filter(words, lambda w: (F.length(w) > 1) & w.rlike(r"\p{L}"))
 
 
-def _context(text: Column, span: Column) -> Column:
+def _cut(blocks: Column, begin: Column, length: Column) -> Column:
+    """A short stretch of a text that is given in blocks: reaching a place in a long string means counting up to it."""
+    block = F.floor(begin / BLOCK_CHARS).cast("int")
+    two = F.concat(*(F.coalesce(F.get(blocks, block + k), F.lit("")) for k in (0, 1)))
+    return F.substring(two, (begin % BLOCK_CHARS).cast("int") + 1, length)
+
+
+def _context(blocks: Column, span: Column) -> Column:
     """The text around a span without words that the window cuts and without other addresses."""
     begin = F.greatest(span["start"] - CONTEXT_CHARS - 1, F.lit(0))
-    before, after = F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+    before, after = _cut(blocks, begin, span["start"] - begin), _cut(blocks, span["end"], F.lit(CONTEXT_CHARS + 1))
     # One more character than the window has shows whether its outermost word goes on.
     before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, f"^{_LETTERS}+", "")).otherwise(before)
     after = F.when(F.length(after) > CONTEXT_CHARS, F.regexp_replace(after, f"{_LETTERS}++$", "")).otherwise(after)
@@ -111,21 +130,17 @@ def _context(text: Column, span: Column) -> Column:
 def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give an entity away: term. texts has id and text, found id, digest (of the text) and near (entity, context).
 
-    Counted are documents, exact copies once: those with the entity, with the term, and with both close together.
+    Counted are documents, exact copies once: those with the term, and those with the entity close to it.
     """
     first = found.groupBy("digest").agg(F.min("id").alias("first"))
     copies = materialise(found.select("id", "digest").join(first, "digest").where("id <> first").select("id").distinct())
     near = rows_without_keys(found.select("id", "near"), copies, "id").select("id", F.explode("near").alias("near")).select("id", "near.*")
     pairs = near.select("id", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
     pairs = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    by_entity = near.select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     words = rows_without_keys(texts, copies, "id").select(F.explode(_terms(F.col("text"))).alias("term"))
     by_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    everything = first.agg(F.count("*").alias("total"))
-    rated = pairs.join(by_term, "term").join(by_entity, "entity").join(F.broadcast(everything))
-    share = F.col("with_entity") / F.col("total")
-    given_term = (F.col("together") + PRIOR * share) / (F.col("with_term") + PRIOR)
-    return rated.where((share < 1) & (F.log(given_term / share) >= -DISCLOSURE * F.log(share))).select("term").distinct()
+    rated = pairs.where(F.col("together") >= LEAST_MEETINGS).join(by_term, "term")
+    return rated.where(-F.log2(F.col("together") / F.col("with_term")) <= BITS_LEFT).select("term").distinct()
 
 
 def mark_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -148,7 +163,8 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     found = texts.select("id", text.alias("text"), F.concat(*(pattern_spans(text, kind) for kind in PATTERNS)).alias("spans"))
-    near = F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _context(F.col("text"), s).alias("context")))
+    found = found.withColumn("blocks", F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)))
+    near = F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _context(F.col("blocks"), s).alias("context")))
     found = materialise(found.select("id", "spans", F.xxhash64("text").alias("digest"), near.alias("near")))
     marked = mark_terms(texts, materialise(revealing_terms(texts, found)))
     out = found.select("id", "spans").join(marked, "id", "left")
