@@ -25,7 +25,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import specs as S
-from candlewick.plans import analytics, candles, charts, decoding, feed, history, inventory, models, quality, topics
+from candlewick.plans import (
+    analytics, candles, charts, currency, decoding, downsampling, feed, history, inventory, market, models, patterns, periods, quality, summaries, topics)
 from candlewick.session import build_session, prepare
 from candlewick.sinks import jdbc
 from candlewick.sources import keymaps, tables
@@ -49,7 +50,9 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         analytics.trade_bursts, analytics.trade_id_gaps, analytics.trade_size_quantiles,
         quality.candle_consistency_check, quality.ticker_consistency_check, quality.stored_time_text_check,
         quality.profile_drift_report, history.turnover_in_usdt, history.crossover_backtest, inventory.wire_field_inventory,
-        models.price_forecast, models.volatility_regimes,
+        models.price_forecast, models.volatility_regimes, downsampling.downsampled_price_series, market.market_index,
+        market.lowest_risk_portfolio, summaries.trade_range_statistics, periods.change_points, patterns.repeated_price_patterns,
+        currency.currency_loops,
     )
 }
 
