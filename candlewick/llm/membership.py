@@ -56,15 +56,21 @@ def rows_with_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int = B
     return possible.where(F.col(flag)).drop(flag).join(keys, column)
 
 
-def rows_without_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> DataFrame:
+def rows_without_keys(frame: DataFrame, keys: DataFrame, column: str, bits: int = BITMAP_BITS, others: DataFrame | None = None) -> DataFrame:
     """Rows of frame whose column does not occur in keys; rows where it is null stay.
 
-    Most rows are passed on where they are; only possible matches are joined.
+    Most rows are passed on where they are; only possible matches are joined. others
+    may hold all values of column that keys lacks. Rows that match for certain are
+    then left out where they are too, and only those that share a bit with a row of
+    the other kind are joined.
     """
     flag = free_name(frame, "_possible")
     flagged = flag_possible(frame, keys, {column: F.col(column)}, flag, bits)
     clear = flagged.where(~F.col(flag)).drop(flag)
-    rest = flagged.where(F.col(flag)).drop(flag).join(keys.select(column), column, "left_anti")
+    rest = flagged.where(F.col(flag)).drop(flag)
+    if others is not None:
+        rest = flag_possible(rest, others, {column: F.col(column)}, flag, bits).where(F.col(flag)).drop(flag)
+    rest = rest.join(keys.select(column), column, "left_anti")
     return clear.unionByName(rest.select(*frame.columns))
 
 

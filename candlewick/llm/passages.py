@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import materialise
-from candlewick.llm.membership import HashFilter, rows_with_keys, rows_without_keys
+from candlewick.llm.membership import HashFilter, flag_possible, rows_with_keys, rows_without_keys
 from candlewick.llm.words import (
     Words,
     hash_runs,
@@ -144,19 +144,21 @@ def _cut_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For each document (id, text) the windows that also start in a document with a smaller id.
-
-    Returns id and places, the start words of such windows; [-1] stands for a whole
-    document that repeats an earlier one word for word. Documents without any are absent.
-    """
+def whole_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ids of the documents (id, text) that repeat an earlier one word for word, and all other ids."""
     digests = materialise(docs.mapInArrow(_digest_rows, "id long, n_words long, digest_1 long, digest_2 long"))
     same = ["n_words", "digest_1", "digest_2"]
     firsts = digests.where(F.col("n_words") >= WINDOW_WORDS).groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copies = digests.join(firsts.where("first < last"), same).where("id > first").select("id").distinct()
     copies = materialise(copies)
-    originals = rows_without_keys(docs, copies, "id")
+    return copies, materialise(digests.select("id").distinct().join(copies, "id", "left_anti"))
+
+
+def repeated_windows(originals: DataFrame) -> DataFrame:
+    """For each document (id, text) the windows that also start in a document with a smaller id.
 
+    Returns id and places, the start words of such windows. Documents without any are absent.
+    """
     anchors = originals.mapInArrow(_anchor_rows(None), "anchor long, id long, place int")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     shared = materialise(shared.select("anchor"))
@@ -167,8 +169,23 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     windows = windows.mapInArrow(_window_rows, "window long, id long, place int")
     firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     later = windows.join(firsts.select("window", "first"), "window").where("id > first")
-    later = later.groupBy("id").agg(F.collect_set("place").alias("places"))
-    return materialise(later.unionByName(copies.select("id", F.array(F.lit(-1)).alias("places"))))
+    return materialise(later.groupBy("id").agg(F.collect_set("place").alias("places")))
+
+
+def _with_places(texts: DataFrame, copies: DataFrame, others: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add places to every text: [-1] for a whole copy, else the start words of its repeated windows.
+
+    Copies and texts without repeats are told apart where they are; only the rest is joined.
+    """
+    flagged = texts
+    for flag, ids in (("copy", copies), ("other", others), ("cut", repeats)):
+        flagged = flag_possible(flagged, ids, {"id": F.col("id")}, flag)
+    whole, none = F.array(F.lit(-1)), F.array().cast("array<int>")
+    open_ = F.when(F.col("copy"), F.col("other")).otherwise(F.col("cut"))
+    settled = flagged.where(~open_).select("id", "text", F.when(F.col("copy"), whole).otherwise(none).alias("places"))
+    known = repeats.unionByName(copies.select("id", whole.alias("places")))
+    joined = flagged.where(open_).select("id", "text").join(known, "id", "left")
+    return settled.unionByName(joined.select("id", "text", F.coalesce("places", none).alias("places")))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,11 +199,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     that share an id each loses what any of them repeats. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    repeats = repeated_windows(texts)
-    untouched = rows_without_keys(texts, repeats, "id").withColumn("places", F.array().cast("array<int>"))
-    touched = rows_with_keys(texts, repeats, "id").select("id", "text", "places")
+    copies, others = whole_copies(texts)
+    repeats = repeated_windows(rows_without_keys(texts, copies, "id", others=others))
+    marked = _with_places(texts, copies, others, repeats)
     schema = "id long, n_words long, n_removed long, kept_text string"
-    return untouched.unionByName(touched).mapInArrow(_cut_rows, schema).withColumnRenamed("id", id_col)
+    return marked.mapInArrow(_cut_rows, schema).withColumnRenamed("id", id_col)
 
 
 def repeated_passages_report(spark: SparkSession, base_dir: str) -> DataFrame:
