@@ -93,14 +93,19 @@ def minhash(sets: list[np.ndarray], most: int = 1 << 16) -> np.ndarray:
     return np.ascontiguousarray(out.T)
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Fold each row of MinHash samples into a parity bitmap of 64-bit words."""
-    slots = mix(samples.astype(np.uint64) + (np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32)))
+def odd_sketches(samples: np.ndarray, most: int = 256) -> np.ndarray:
+    """Fold each row of MinHash samples into a parity bitmap of 64-bit words.
+
+    Rows are taken most at a time, so the memory needed beside the result does not grow with their number.
+    """
     out = np.zeros((len(samples), SKETCH_WORDS), np.uint64)
-    bits = np.uint64(1) << (slots & np.uint64(63))
-    word = (slots >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
-    for k in range(SKETCH_WORDS):
-        out[:, k] = np.bitwise_xor.reduce(np.where(word == k, bits, np.uint64(0)), axis=1)
+    places = np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32)
+    for first in range(0, len(samples), most):
+        slots = mix(samples[first : first + most].astype(np.uint64) + places)
+        bits = np.uint64(1) << (slots & np.uint64(63))
+        word = (slots >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+        for k in range(SKETCH_WORDS):
+            out[first : first + most, k] = np.bitwise_xor.reduce(np.where(word == k, bits, np.uint64(0)), axis=1)
     return out
 
 
@@ -270,9 +275,12 @@ def linked_chains(ids: np.ndarray, side: np.ndarray, sketches: np.ndarray, sets:
     order = np.lexsort((side, ids))
     ids, side, sketches, sets = ids[order], side[order], sketches[order], [sets[k] for k in order]
     sizes = np.array([len(s) for s in sets])
-    flat, owner_starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
-    _, flat = np.unique(flat, return_inverse=True)
-    seen = np.zeros(flat.max() + 1, bool)
+    # Shingles are numbered for the comparison; sorting in place and 32-bit numbers keep that small.
+    known = np.concatenate(sets)
+    known.sort()
+    known = known[np.concatenate([[True], known[1:] != known[:-1]])]
+    numbered = [np.searchsorted(known, s).astype(np.int32) for s in sets]
+    seen = np.zeros(len(known), bool)
     groups, limit, across = _Groups(len(ids)), sketch_distance_limit(similarity), side.min() != side.max()
     percent = round(100 * similarity)
     for k in range(len(ids) - 1):
@@ -284,10 +292,9 @@ def linked_chains(ids: np.ndarray, side: np.ndarray, sketches: np.ndarray, sets:
         rest = rest[np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1, dtype=np.int64) <= limit]
         if not len(rest):
             continue
-        own = flat[owner_starts[k] : owner_starts[k + 1]]
-        seen[own] = True
-        shared = np.array([np.count_nonzero(seen[flat[owner_starts[m] : owner_starts[m + 1]]]) for m in rest])
-        seen[own] = False
+        seen[numbered[k]] = True
+        shared = np.array([np.count_nonzero(seen[numbered[m]]) for m in rest])
+        seen[numbered[k]] = False
         linked = rest[100 * shared >= percent * (sizes[rest] + sizes[k] - shared)]
         if len(linked):
             groups.join(k, linked)
@@ -361,5 +368,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Null texts and those without words resemble nothing and stay, as do rows without an
     id; rows that share an id stay or go together. An empty table stays empty.
     """
+    prepare(spark)
     found = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
     return rows_without_keys(docs, materialise(found), "doc_id")

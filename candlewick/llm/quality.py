@@ -215,6 +215,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     Null texts are judged as empty ones, rows that share an id each by their own text. Without
     labels nothing is known and all documents stay; an empty table stays empty.
     """
-    model = fit_quality(docs.select(F.col("doc_id").alias("id"), "text"), _labels(spark, base_dir))
+    model = fit_quality(docs.select(F.col("doc_id").alias("id"), "text"), _labels(prepare(spark), base_dir))
     score = free_name(docs, "_score")
     return docs.withColumn(score, quality_score(model, F.col("text"))).where(F.col(score) >= THRESHOLD).drop(score)

@@ -141,8 +141,12 @@ def runs_within(words: Words, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(last)) + width <= last)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about most_bytes of text, or one longer text."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about most_bytes of text, or one longer text.
+
+    Work on words takes some 50 times the memory of the text, and a task's Python
+    process keeps much of what it once took.
+    """
     for batch in batches:
         sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
         start = 0
