Repeated price patterns: a block of prices is sent once per group of blocks

Symptom: repeated_price_patterns shuffled about twice the size of its input, and the amount grew with the square of a symbol's history.
Evidence: Every pair of blocks was joined and sent with both blocks' prices and minutes: 60 of the 87 MB written over 0.04 GB of trades.
Fix: Blocks meet in groups of 16, and two groups are compared in one place, pair by pair. A block is sent once for every group of its symbol, and the join of blocks with blocks is gone.
Effect: at 1 GB of input CPU 774 -> 825 s, shuffle 0.82 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3787 -> 3589 s, shuffle 4.86 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 74 -> 31 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 835 -> 816 s, shuffle 0.82 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -1,15 +1,14 @@
 """Repeated price patterns: the two stretches of a symbol's history that look most alike.
 
 Every window of successive minute prices is compared with every other one by correlation.
-Windows are cut into blocks, and each pair of blocks is one matrix product in a task of
-its own that returns a single row, the best pair it holds. So a popular symbol's work
-spreads over the cluster and nothing but the best pairs is gathered.
+Windows are cut into blocks, and each pair of blocks is one matrix product. Blocks are
+gathered in groups, and every two groups meet in one place, which compares their blocks
+pair by pair and returns the best pairs only. So a popular symbol's work spreads over the
+cluster, and a block is sent once for every group of its symbol, not for every block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +20,8 @@ from candlewick.plans.charts import _trades
 WINDOW = 60
 #: Windows of a block: two blocks give a matrix of 32 MB.
 BLOCK = 2048
+#: Blocks of a group: two groups are 1 MB of prices and minutes, and at most 256 matrix products.
+GROUP = 16
 
 
 def _shapes(prices: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,41 +33,50 @@ def _shapes(prices: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_pairs(window: int, block: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = []
-            for r in rows.itertuples():
-                (a, a_moves), (b, b_moves) = (_shapes(np.asarray(p, float), window) for p in (r.prices, r.later_prices))
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sym, group, later_group = key
+        found = []
+        for r in rows[rows.group == group].itertuples():
+            a, a_moves = _shapes(np.asarray(r.prices, float), window)
+            for later in rows[(rows.group == later_group) & (rows.block >= r.block)].itertuples():
+                b, b_moves = _shapes(np.asarray(later.prices, float), window)
                 alike = a @ b.T
                 alike[~a_moves] = alike[:, ~b_moves] = -2
-                apart = (r.later - r.block) * block + np.arange(len(b))[None, :] - np.arange(len(a))[:, None]
+                apart = (later.block - r.block) * block + np.arange(len(b))[None, :] - np.arange(len(a))[:, None]
                 alike[apart < window] = -2
                 i, j = np.unravel_index(alike.argmax(), alike.shape)
                 if alike[i, j] > -2:
-                    found.append((r.sym, r.minutes[i], r.later_minutes[j], min(1.0, float(alike[i, j]))))
-            yield pd.DataFrame(found, columns=["sym", "first", "second", "similarity"])
+                    found.append((sym, r.minutes[i], later.minutes[j], min(1.0, float(alike[i, j]))))
+        return pd.DataFrame(found, columns=["sym", "first", "second", "similarity"])
 
     return run
 
 
-def closest_repeats(minutes: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
+def closest_repeats(minutes: DataFrame, window: int = WINDOW, block: int = BLOCK, group: int = GROUP) -> DataFrame:
     """The most similar two windows without a common minute of every symbol. minutes has sym, minute (epoch) and price.
 
     A window is a number of successive rows whose prices are not all equal. Returns sym,
-    first and second (where the windows begin) and similarity (correlation).
+    first and second (where the windows begin) and similarity (correlation). Rows without
+    a symbol are left out.
     """
     if window > block:
         raise ValueError("a block must be as long as a window at least")
-    placed = minutes.withColumn("i", F.row_number().over(Window.partitionBy("sym").orderBy("minute")) - 1)
+    placed = minutes.where("sym IS NOT NULL").withColumn("i", F.row_number().over(Window.partitionBy("sym").orderBy("minute")) - 1)
     # A block's last windows reach into the next block.
     own = F.floor(F.col("i") / block)
     member = F.when((F.col("i") % block < window - 1) & (own > 0), F.array(own - 1, own)).otherwise(F.array(own))
     rows = placed.select("sym", F.explode(member).alias("block"), F.struct("i", "minute", "price").alias("row"))
     blocks = rows.groupBy("sym", "block").agg(F.sort_array(F.collect_list("row")).alias("rows")).where(F.size("rows") >= window)
     blocks = blocks.select("sym", "block", F.col("rows.minute").alias("minutes"), F.col("rows.price").alias("prices"))
-    later = blocks.select("sym", F.col("block").alias("later"), F.col("minutes").alias("later_minutes"), F.col("prices").alias("later_prices"))
-    pairs = blocks.join(later, "sym").where("block <= later").repartition("sym", "block", "later")
-    best = pairs.mapInPandas(_best_pairs(window, block), "sym string, first long, second long, similarity double")
+    # Every group of a symbol's blocks meets each of its groups once, itself included.
+    groups = blocks.withColumn("group", F.floor(F.col("block") / group)).withColumn("last", F.max("group").over(Window.partitionBy("sym")))
+    met = groups.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    met = met.select("sym", "block", "group", "minutes", "prices", F.least("group", "other").alias("earlier"), F.greatest("group", "other").alias("later"))
+    # Rows of a symbol are together here, so its pairs of groups have to be dealt out anew. They
+    # are small but take long, so the number of parts is given: by size Spark would make too few.
+    parts = int(minutes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = met.repartition(parts, "sym", "earlier", "later").groupBy("sym", "earlier", "later")
+    best = pairs.applyInPandas(_best_pairs(window, block), "sym string, first long, second long, similarity double")
     return best.groupBy("sym").agg(F.max(F.struct("similarity", "first", "second")).alias("b")).select("sym", "b.first", "b.second", "b.similarity")
 
 

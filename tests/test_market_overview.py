@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -59,8 +60,8 @@ def test_portfolio_of_stored_trades(spark, data_root):
     assert _risk(market.least_variance(np.cov(returns, rowvar=False)), returns) == pytest.approx(got[0].risk)
 
 
-@pytest.mark.parametrize("block", [8, 25, 2048])
-def test_closest_repeats_equal_those_of_comparing_every_pair(spark, block):
+@pytest.mark.parametrize(("block", "group"), [(8, 1), (8, 3), (25, 2), (2048, 16)])
+def test_closest_repeats_equal_those_of_comparing_every_pair(spark, block, group):
     draw, rows, want = random.Random(6), [], {}
     for symbol, n in (("A", 70), ("B", 40), ("C", 15), ("FLAT", 40), ("STEP", 33)):
         prices = [100.0 if symbol == "FLAT" else 100.0 + (draw.random() if symbol != "STEP" else k // 11) for k in range(n)]
@@ -68,12 +69,21 @@ def test_closest_repeats_equal_those_of_comparing_every_pair(spark, block):
         pairs = [(i, j) for i in range(n - 7) for j in range(i + 8, n - 7) if len({*prices[i : i + 8]}) > 1 < len({*prices[j : j + 8]})]
         if pairs:
             want[symbol] = {(60 * (i + i // 7), 60 * (j + j // 7)): np.corrcoef(prices[i : i + 8], prices[j : j + 8])[0, 1] for i, j in pairs}
-    found = {r.sym: r for r in patterns.closest_repeats(spark.createDataFrame(rows, "sym string, minute long, price double"), window=8, block=block).collect()}
+    found = {r.sym: r for r in patterns.closest_repeats(spark.createDataFrame(rows, "sym string, minute long, price double"), window=8, block=block, group=group).collect()}
     assert found.keys() == want.keys()
     for symbol, r in found.items():
         assert r.similarity == pytest.approx(max(want[symbol].values())) == pytest.approx(want[symbol][r.first, r.second])
 
 
+def test_closest_repeats_send_a_block_once_for_every_group(spark):
+    rows = [(symbol, 60 * k, 100.0 + k * k % 37) for symbol in ("A", None) for k in range(80)]
+    found = patterns.closest_repeats(spark.createDataFrame(rows, "sym string, minute long, price double"), window=8, block=8, group=4)
+    assert [r.sym for r in found.collect()] == ["A"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan, "joining blocks with blocks sends each as often as its symbol has blocks"
+    assert re.search(r"hashpartitioning\(sym#\d+, earlier#\d+L, later#\d+L", plan), "a popular symbol's work must spread over tasks"
+
+
 def test_patterns_of_stored_trades(spark, data_root):
     rows = patterns.repeated_price_patterns(spark, _base(data_root, "sf0.1")).collect()
     assert rows and all(0.5 < r.similarity <= 1 and r.second_start - r.first_start >= dt.timedelta(minutes=60) for r in rows)
