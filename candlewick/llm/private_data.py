@@ -16,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import materialise
-from candlewick.llm.membership import rows_with_keys, rows_without_keys
+from candlewick.llm.membership import flag_possible, rows_with_keys, rows_without_keys
 from candlewick.session import prepare
 from candlewick.sources.tables import read_table
 
 #: Patterns in order of report. Possessive quantifiers and the checks at the start keep
-#: them linear in the length of the text; what they match is what the plain forms match.
+#: them linear in the length of the text; what they match is what the plain forms match,
+#: but for numbers with fewer digits than any card has. Most places of a text are ruled out
+#: by their own character, before the costlier look at the one before.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A character that a text needs for a match, where there is one.
@@ -73,7 +75,7 @@ def _matches(text: Column, pattern: Column, kind: str) -> Column:
     Matches are set between marks and the text is split there, so every second piece is
     a match and the lengths of the pieces before it give its place.
     """
-    marked = F.regexp_replace(F.translate(text, _MARK, _STAND_IN), pattern, F.lit(f"{_MARK}$0{_MARK}"))
+    marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_STAND_IN)), pattern, F.lit(f"{_MARK}$0{_MARK}"))
     pieces = F.split(marked, _MARK, -1)
 
     def step(state: Column, piece: Column) -> Column:
@@ -104,10 +106,14 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(NEEDS[kind])), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
+def _words(text: Column) -> Column:
+    """The different words and numbers of a text in lower case."""
+    return F.array_distinct(F.split(F.lower(text), _LETTERS.replace("[", "[^", 1) + "+"))
+
+
 def _terms(text: Column) -> Column:
-    """The different terms of a text in lower case: two characters or more, one of them a letter."""
-    words = F.array_distinct(F.split(F.lower(text), _LETTERS.replace("[", "[^", 1) + "+"))
-    return F.filter(words, lambda w: (F.length(w) > 1) & w.rlike(r"\p{L}"))
+    """Those words that can be terms: two characters or more, one of them a letter."""
+    return F.filter(_words(text), lambda w: (F.length(w) > 1) & w.rlike(r"\p{L}"))
 
 
 def _cut(blocks: Column, begin: Column, length: Column) -> Column:
@@ -137,15 +143,18 @@ def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     near = rows_without_keys(found.select("id", "near"), copies, "id").select("id", F.explode("near").alias("near")).select("id", "near.*")
     pairs = near.select("id", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
     pairs = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    words = rows_without_keys(texts, copies, "id").select(F.explode(_terms(F.col("text"))).alias("term"))
+    pairs = pairs.where(F.col("together") >= LEAST_MEETINGS)
+    # Only words that may be in pairs are counted; the join leaves out the few others among them.
+    words = rows_without_keys(texts, copies, "id").select(F.explode(_words(F.col("text"))).alias("term"))
+    words = flag_possible(words, pairs.select("term"), {"term": F.col("term")}, "possible").where("possible")
     by_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    rated = pairs.where(F.col("together") >= LEAST_MEETINGS).join(by_term, "term")
+    rated = pairs.join(by_term, "term")
     return rated.where(-F.log2(F.col("together") / F.col("with_term")) <= BITS_LEFT).select("term").distinct()
 
 
 def mark_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Every occurrence of the terms in texts (id, text): id and terms, for the texts that have any."""
-    words = texts.select("id", F.explode(_terms(F.col("text"))).alias("term"))
+    words = texts.select("id", F.explode(_words(F.col("text"))).alias("term"))
     own = rows_with_keys(words, terms, "term").groupBy("id").agg(F.collect_set("term").alias("own"))
     pattern = F.concat(F.lit(f"(?iu)(?<!{_LETTERS})(?:"), F.array_join("own", "|"), F.lit(f")(?!{_LETTERS})"))
     spans = rows_with_keys(texts, materialise(own), "id").select("id", _matches(F.col("text"), pattern, "term").alias("spans"))

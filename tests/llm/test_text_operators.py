@@ -155,6 +155,30 @@ def test_private_data_and_revealing_terms(spark):
     assert clean[0] == "Ben wrote to [email] as [term] from yesterday evening" and clean[91] is None
 
 
+def test_numbers_too_short_for_a_card_are_never_gathered(spark):
+    # The numbers are made up for the test.
+    texts = ["2024-01-02 12 345", "1234 5678 9012 345", "x4111-1111 11111111 5", "\ue0004111111111111111\ue000 7"]
+    pattern = F.lit(private_data.PATTERNS["card"])
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(private_data._matches(F.col("text"), pattern, "card").alias("m")).collect()
+    assert [[(m.start, m.value) for m in r.m] for r in rows] == [[], [], [(1, "4111-1111 11111111 5")], [(1, "4111111111111111")]]
+
+
+def test_private_data_of_odd_rows(spark):
+    # Names and addresses are made up for the test.
+    rows = [(1, "Zorro a@b.co"), (1, "by zorro"), (2, "ZORRO: a@b.co, 7 a@b.co"), (3, None), (4, ""), (None, "zorro a@b.co"), (5, "\ue0001.2.3.4 01.2.3.4.5"), (6, "7 7 7")]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    told = sorted((r.doc_id, [(x.kind, x.start) for x in r.spans], [(t.start, t.value) for t in r.terms]) for r in found)
+    assert told == [
+        (1, [], [(0, "zorro"), (3, "zorro")]),
+        (1, [("email", 6)], [(0, "zorro"), (3, "zorro")]),
+        (2, [("email", 7), ("email", 17)], [(0, "zorro")]),
+        (3, [], []),
+        (4, [], []),
+        (5, [("ip", 1), ("ip", 9)], []),
+        (6, [], []),
+    ]
+
+
 def test_revealing_terms_are_marked_everywhere(spark):
     # Made-up people: a signature that is always the same, a name beside a rare address, and both names elsewhere.
     rows = [(k, f"{WORDS[k]} sent it. Regards (Zorro7) a@b.example") for k in range(5)] + [(5, "Quixote q@b.example"), (6, "Quixote q@b.example or so")]
